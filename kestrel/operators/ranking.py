@@ -65,7 +65,10 @@ def hash_rank(
     offsets = offsets.drop("_bucket_rows")
     within = Window.partitionBy(*groups, "_bucket").orderBy(F.col(hash_col), F.col(tie_col))
     ranked = x.withColumn("_in_bucket", F.row_number().over(within))
-    out = ranked.join(F.broadcast(offsets), [*groups, "_bucket"])
+    cond = ranked["_bucket"] == offsets["_bucket"]
+    for g in groups:
+        cond = cond & ranked[g].eqNullSafe(offsets[g])
+    out = ranked.join(F.broadcast(offsets), cond).drop(*[offsets[g] for g in groups], offsets["_bucket"])
     return out.withColumn(rank_col, (F.col("_offset") + F.col("_in_bucket")).cast("long")).drop(
         "_bucket", "_offset", "_in_bucket"
     )
@@ -119,9 +122,11 @@ def stratified_holdout(
         .withColumn("_quota", F.col("_floor") + F.when(F.col("_order") <= F.col("_left"), 1).otherwise(0))
         .select(label_col, "_quota")
     )
-    out = ranked.join(F.broadcast(quotas), label_col, "left")
+    out = ranked.join(F.broadcast(quotas), ranked[label_col].eqNullSafe(quotas[label_col]), "left").drop(
+        quotas[label_col]
+    )
     is_test = F.col("_rank") <= F.col("_quota")
-    return out.withColumn(split_col, F.when(is_test, "test").otherwise("train")).drop("_h", "_rank", "_quota")
+    return out.select(*df.columns, F.when(is_test, "test").otherwise("train").alias(split_col))
 
 
 def hash_folds(df: DataFrame, key_col: str, seed: int | str, folds: int = 5, fold_col: str = "fold") -> DataFrame:
