@@ -65,10 +65,14 @@ def hash_rank(
     offsets = offsets.drop("_bucket_rows")
     within = Window.partitionBy(*groups, "_bucket").orderBy(F.col(hash_col), F.col(tie_col))
     ranked = x.withColumn("_in_bucket", F.row_number().over(within))
-    cond = ranked["_bucket"] == offsets["_bucket"]
-    for g in groups:
-        cond = cond & ranked[g].eqNullSafe(offsets[g])
-    out = ranked.join(F.broadcast(offsets), cond).drop(*[offsets[g] for g in groups], offsets["_bucket"])
+    renamed = offsets.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
+        F.col("_bucket").alias("_ob"), *[c for c in offsets.columns if c not in groups and c != "_bucket"],
+    )
+    cond = F.col("_bucket") == F.col("_ob")
+    for i, g in enumerate(groups):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    out = ranked.join(F.broadcast(renamed), cond).drop("_ob", *[f"_g{i}" for i in range(len(groups))])
     return out.withColumn(rank_col, (F.col("_offset") + F.col("_in_bucket")).cast("long")).drop(
         "_bucket", "_offset", "_in_bucket"
     )
@@ -122,9 +126,8 @@ def stratified_holdout(
         .withColumn("_quota", F.col("_floor") + F.when(F.col("_order") <= F.col("_left"), 1).otherwise(0))
         .select(label_col, "_quota")
     )
-    out = ranked.join(F.broadcast(quotas), ranked[label_col].eqNullSafe(quotas[label_col]), "left").drop(
-        quotas[label_col]
-    )
+    quotas = quotas.withColumnRenamed(label_col, "_label")
+    out = ranked.join(F.broadcast(quotas), F.col(label_col).eqNullSafe(F.col("_label")), "left")
     is_test = F.col("_rank") <= F.col("_quota")
     return out.select(*df.columns, F.when(is_test, "test").otherwise("train").alias(split_col))
 
