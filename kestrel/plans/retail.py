@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import parse_day_month_year_or_iso, round_half_up
 from kestrel.operators.relational import attach_scalar
+from kestrel.session import output_path
+from kestrel.sources.files import list_files, read_csv_report, write_csv_report
 from kestrel.sources.tables import read_table
 
 PRODUCT_DETAILS = [
@@ -376,3 +378,33 @@ def run_profit_shares(spark: SparkSession, root: str) -> DataFrame:
 
 def run_store_line_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return line_revenue_quantiles(*_tp(spark, root))
+
+
+def export_product_reports(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Write the top-sales, top-profit and common product lists as header CSV
+    reports and return how many data rows each report holds when read back."""
+    tx, products = _tp(spark, root)
+    reports = {
+        "top_sales": top_products_by_sales(tx, products),
+        "top_profit": top_products_by_profit(tx, products),
+        "top_common": common_top_products(tx, products),
+    }
+    counts = []
+    for name, df in reports.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        write_csv_report(df, path)
+        back = read_csv_report(spark, path, df.schema)
+        counts.append(back.agg(F.count(F.lit(1)).alias("rows_written")).select(
+            F.lit(name).alias("report"), "rows_written"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def run_product_report_export(spark: SparkSession, root: str) -> DataFrame:
+    return export_product_reports(spark, root, output_path(spark, root, "reports"))
+
+
+def run_dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return list_files(spark, root)
