@@ -182,12 +182,16 @@ def thread_activity(messages: DataFrame) -> DataFrame:
     reuses that partitioning, because copies share their thread.
     """
     m = messages.select(
-        F.coalesce("parent_id", "message_id").alias("thread_id"), "message_id", "parent_id", "created_at"
+        F.coalesce("parent_id", "message_id").alias("thread_id"), "message_id",
+        F.col("parent_id").isNotNull().cast("int").alias("is_reply"), "created_at",
     ).repartition("thread_id")
-    once = m.dropDuplicates(["thread_id", "message_id"])
+    # Fixed-width aggregates keep the de-duplication a hash aggregate.
+    once = m.groupBy("thread_id", "message_id").agg(
+        F.max("is_reply").alias("is_reply"), F.min("created_at").alias("created_at")
+    )
     return once.groupBy("thread_id").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count("parent_id").alias("replies"),
+        F.sum("is_reply").cast("long").alias("replies"),
         F.min("created_at").cast("timestamp").alias("first_at"),
         F.max("created_at").cast("timestamp").alias("last_at"),
     )

@@ -72,16 +72,15 @@ def trailing_window(tx: DataFrame, products: DataFrame, days: int = 30) -> DataF
     it comes from a per-product max, so only one row per product is shuffled.
     """
     dated = with_order_date(tx).where(F.col("product_id").isNotNull() & F.col("order_dt").isNotNull())
-    latest = (
+    anchor = (
         dated.groupBy("product_id")
         .agg(F.max("order_dt").alias("_latest"))
         .join(products.select("product_id"), "product_id")
         .agg(F.max("_latest").alias("anchor"))
+        .scalar()
     )
-    window = attach_scalar(dated, latest).where(
-        F.col("order_dt").between(F.date_sub(F.col("anchor"), days), F.col("anchor"))
-    )
-    return window.drop("anchor")
+    # A scalar subquery: evaluated once, then the window is a plain filter.
+    return dated.where(F.col("order_dt").between(F.date_sub(anchor, days), anchor))
 
 
 def _lower_median(col: str) -> F.Column:
