@@ -407,3 +407,76 @@ def run_product_report_export(spark: SparkSession, root: str) -> DataFrame:
 
 def run_dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     return list_files(spark, root)
+
+
+# ---------------------------------------------------------------- further store reports
+
+
+def store_monthly_revenue(tx: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue (quantity x price) and sale lines per store and order month, with
+    the previous calendar month's revenue and the growth in percent.
+
+    Lines are pre-aggregated per (store, month, product) before the product
+    join; the previous month comes from a join on the small per-store-month
+    table, so a month without sales gives NULL, not the last month with sales.
+    """
+    dated = tx.withColumn("month", F.trunc(parse_day_month_year_or_iso("order_date"), "month")).where(
+        F.col("month").isNotNull() & F.col("product_id").isNotNull()
+    )
+    per_product = dated.groupBy("store_id", "month", "product_id").agg(
+        F.sum("quantity").alias("qty"), F.count(F.lit(1)).alias("lines")
+    ).join(products.select("product_id", "price"), "product_id")
+    monthly = per_product.groupBy("store_id", "month").agg(
+        F.sum(F.col("qty") * F.col("price")).alias("revenue"), F.sum("lines").alias("lines")
+    )
+    prev = monthly.select(
+        "store_id", F.add_months("month", 1).alias("month"), F.col("revenue").alias("previous_revenue")
+    )
+    out = monthly.join(prev, ["store_id", "month"], "left")
+    growth = F.when(F.col("previous_revenue") > 0,
+                    100.0 * (F.col("revenue") - F.col("previous_revenue")) / F.col("previous_revenue"))
+    return out.select("store_id", "month", "lines", "revenue", "previous_revenue", growth.alias("growth_pct"))
+
+
+def late_loaded_sales(tx: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per store and order month: distinct sale lines, those that reached the
+    warehouse more than ``late_days`` after their order date, their share, and
+    the longest delay in days."""
+    once = tx.select("transaction_id", "store_id", "order_date", "loaded_at").dropDuplicates(["transaction_id"])
+    dated = once.withColumn("order_dt", parse_day_month_year_or_iso("order_date")).where(
+        F.col("order_dt").isNotNull()
+    )
+    delay = F.datediff(F.to_date("loaded_at"), F.col("order_dt"))
+    return dated.groupBy("store_id", F.trunc("order_dt", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(delay > late_days).alias("late_lines"),
+        F.max(delay).alias("max_delay_days"),
+    ).withColumn("late_share", F.col("late_lines") / F.col("lines"))
+
+
+def payment_method_mix(tx: DataFrame) -> DataFrame:
+    """Share of each store's sale lines per canonical payment method; text that
+    matches no method (or NULL) is counted as 'unknown'."""
+    key = F.lower(F.trim("payment_method"))
+    method = None
+    for name in PAYMENT_METHODS:
+        method = F.when(key == name.lower(), name) if method is None else method.when(key == name.lower(), name)
+    counts = tx.groupBy("store_id", method.otherwise("unknown").alias("payment_method")).agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    totals = counts.groupBy("store_id").agg(F.sum("lines").alias("_store_lines"))
+    return counts.join(totals, "store_id").select(
+        "store_id", "payment_method", "lines", (F.col("lines") / F.col("_store_lines")).alias("share")
+    )
+
+
+def run_store_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return store_monthly_revenue(*_tp(spark, root))
+
+
+def run_late_loaded_sales(spark: SparkSession, root: str) -> DataFrame:
+    return late_loaded_sales(read_table(spark, root, "transactions"))
+
+
+def run_payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    return payment_method_mix(read_table(spark, root, "transactions"))

@@ -152,3 +152,31 @@ SELECT metric, amount,
        CASE WHEN total_sales > 0 THEN 100.0 * amount / total_sales END AS pct_of_sales
 FROM l
 """
+
+STORE_MONTHLY_REVENUE_SQL = f"""
+WITH m AS (SELECT t.store_id, date_trunc('month', {_ORDER_DT}) AS month, count(*) AS lines,
+                  CAST(sum(t.quantity * p.price) AS BIGINT) AS revenue
+           FROM transactions t JOIN products p USING (product_id)
+           WHERE {_ORDER_DT} IS NOT NULL GROUP BY 1, 2)
+SELECT m.store_id, CAST(m.month AS DATE) AS month, m.lines, m.revenue, p.revenue AS previous_revenue,
+       CASE WHEN p.revenue > 0 THEN 100.0 * (m.revenue - p.revenue) / p.revenue END AS growth_pct
+FROM m LEFT JOIN m p ON p.store_id = m.store_id AND p.month + INTERVAL 1 MONTH = m.month
+"""
+
+LATE_LOADED_SALES_SQL = f"""
+WITH d AS (SELECT DISTINCT transaction_id, store_id, order_date, loaded_at FROM transactions),
+x AS (SELECT store_id, {_ORDER_DT} AS dt, CAST(loaded_at AS DATE) - {_ORDER_DT} AS delay FROM d)
+SELECT store_id, CAST(date_trunc('month', dt) AS DATE) AS month, count(*) AS lines,
+       count(*) FILTER (WHERE delay > 30) AS late_lines, CAST(max(delay) AS INTEGER) AS max_delay_days,
+       count(*) FILTER (WHERE delay > 30) / count(*) AS late_share
+FROM x WHERE dt IS NOT NULL GROUP BY 1, 2
+"""
+
+PAYMENT_METHOD_MIX_SQL = """
+WITH c AS (SELECT store_id,
+                  CASE lower(trim(payment_method)) WHEN 'upi' THEN 'UPI' WHEN 'credit card' THEN 'Credit Card'
+                    WHEN 'debit card' THEN 'Debit Card' WHEN 'cash' THEN 'Cash' WHEN 'net banking' THEN 'Net Banking'
+                    WHEN 'wallet' THEN 'Wallet' ELSE 'unknown' END AS payment_method, count(*) AS lines
+           FROM transactions GROUP BY 1, 2)
+SELECT store_id, payment_method, lines, lines / sum(lines) OVER (PARTITION BY store_id) AS share FROM c
+"""

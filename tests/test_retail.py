@@ -25,6 +25,9 @@ CASES = [
     ("gross_profit", retail.run_gross_profit, retail_sql.GROSS_PROFIT_SQL, False),
     ("net_profit", retail.run_net_profit, retail_sql.NET_PROFIT_SQL, False),
     ("profit_shares", retail.run_profit_shares, retail_sql.PROFIT_SHARES_SQL, False),
+    ("store_monthly_revenue", retail.run_store_monthly_revenue, retail_sql.STORE_MONTHLY_REVENUE_SQL, False),
+    ("late_loaded_sales", retail.run_late_loaded_sales, retail_sql.LATE_LOADED_SALES_SQL, False),
+    ("payment_method_mix", retail.run_payment_method_mix, retail_sql.PAYMENT_METHOD_MIX_SQL, False),
 ]
 
 
