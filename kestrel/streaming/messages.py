@@ -29,6 +29,10 @@ MESSAGE_COLUMNS = [
     "received_at",
 ]
 
+# Part of every checkpoint and table path: bump it when a stateful plan changes
+# shape, so a new plan never resumes from an incompatible checkpoint.
+STATE_VERSION = "v1"
+
 REDELIVERY_WINDOW = "1 hour"
 WINDOW = "10 minutes"
 LATENESS_MINUTES = 10
@@ -104,7 +108,7 @@ def hourly_activity(messages: DataFrame) -> DataFrame:
 
 
 def _paths(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
-    base = output_path(spark, root, "streams", job)
+    base = output_path(spark, root, "streams", STATE_VERSION, job)
     return f"{base}/table", f"{base}/_checkpoint"
 
 

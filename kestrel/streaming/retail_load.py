@@ -22,6 +22,10 @@ from kestrel.session import output_path
 from kestrel.sources.tables import read_table
 from kestrel.streaming.runner import read_batches, run_batches, stream_table, write_batch
 
+# Part of every checkpoint and table path: bump it when a stateful plan changes
+# shape, so a new plan never resumes from an incompatible checkpoint.
+STATE_VERSION = "v1"
+
 CLEAN_COLUMNS = [
     "transaction_id", "store_id", "product_id", "quantity", "order_date", "order_year", "payment_method", "loaded_at",
 ]
@@ -62,7 +66,7 @@ def load_transactions(
     spark: SparkSession, root: str, target: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Process every raw row not yet loaded; returns the clean table."""
-    base = target or output_path(spark, root, "retail_load")
+    base = target or output_path(spark, root, "retail_load", STATE_VERSION)
     clean_dir, quarantine_dir, ckpt = f"{base}/clean", f"{base}/quarantine", f"{base}/_checkpoint"
     products = read_table(spark, root, "products").select("product_id")
 
@@ -101,7 +105,7 @@ def load_transactions(
 
 
 def quarantined(spark: SparkSession, root: str, target: str | None = None) -> DataFrame | None:
-    base = target or output_path(spark, root, "retail_load")
+    base = target or output_path(spark, root, "retail_load", STATE_VERSION)
     return read_batches(spark, f"{base}/quarantine")
 
 
