@@ -81,3 +81,20 @@ def latest_per_key(df: DataFrame, keys: list[str], batch_col: str = "batch") ->
     others = [c for c in df.columns if c not in keys and c != batch_col]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(batch_col)).alias("s"))
     return latest.select(*keys, "s.*")
+
+
+def batch_ids(spark: SparkSession, table: str) -> list[int]:
+    """Ids of the committed ``batch=<id>`` folders of a table (a folder listing)."""
+    if not _is_dir(spark, table):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(table)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)

@@ -113,3 +113,17 @@ def test_retail_load_restart_equals_one_run(spark, sf_dir, duck, fresh_root):
     total = duck.execute("SELECT count(*) FROM (SELECT DISTINCT * FROM transactions)").fetchone()[0]
     assert got.count() + q.count() == total
     assert q.where("reason IS NULL").count() == 0
+
+
+def test_channel_upsert_restart_equals_rebuild(spark, sf_dir, duck, fresh_root):
+    from kestrel.plans import chat_sql
+    from kestrel.streaming import channels
+
+    _split_copy(sf_dir, "chat_channels", 4, fresh_root, 2)
+    target = os.path.join(fresh_root, "out")
+    channels.upsert_channels(spark, fresh_root, target, max_files_per_trigger=1).count()
+    _split_copy(sf_dir, "chat_channels", 4, fresh_root, 4)
+    got = channels.upsert_channels(spark, fresh_root, target, max_files_per_trigger=1)
+    assert_same(got, duck, chat_sql.CHANNEL_SNAPSHOT_SQL)
+    again = channels.upsert_channels(spark, fresh_root, target, max_files_per_trigger=1)
+    assert_same(again, duck, chat_sql.CHANNEL_SNAPSHOT_SQL)
