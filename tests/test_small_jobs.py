@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-import pytest
 
 from kestrel.plans import assistant, assistant_sql, retail
 from kestrel.sources.files import list_files, read_csv_report
