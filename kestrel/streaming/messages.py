@@ -122,8 +122,13 @@ def ingest_messages(spark: SparkSession, root: str, max_files_per_trigger: int |
 
 
 def message_feed(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    from kestrel.streaming.channels import upsert_channels
+
     sink, ckpt = _paths(spark, root, "message_feed")
-    members = chat.memberships(chat.merge_channel_changes(read_table(spark, root, "chat_channels")))
+    # The static side is the maintained channel table (one row per channel),
+    # brought up to date first, rather than a re-merge of all change records
+    # in every micro-batch.
+    members = chat.memberships(upsert_channels(spark, root))
     stream = without_redeliveries(stream_table(spark, root, "chat_messages", max_files_per_trigger))
     run_to_files(feed_rows(stream, members), sink, ckpt)
     return spark.read.parquet(sink)
