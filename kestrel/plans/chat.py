@@ -4,9 +4,10 @@ direct-channel lookup, invitations, search, and message statistics.
 Channel state is a commutative, idempotent merge of change records (latest
 version wins, earliest timestamp kept), so new changes can be merged into an
 earlier snapshot and give the same result as a rebuild.  Message statistics
-drop redeliveries by message_id first; per-thread work is shuffled once on the
-thread id, and distinct-author estimates use mergeable HLL sketches so they can
-be pre-aggregated per (day, channel) before joining channel types.
+drop redeliveries by message_id first; per-thread totals are two-level
+aggregates so a busy thread never lands in one task, and distinct-author
+estimates use mergeable HLL sketches so they can be pre-aggregated per
+(day, channel) before joining channel types.
 """
 
 from __future__ import annotations
@@ -52,16 +53,12 @@ def merge_channel_changes(changes: DataFrame, snapshot: DataFrame | None = None)
 
 def rename_notices(changes: DataFrame) -> DataFrame:
     """A notice whenever a channel's name differs from its previous present version."""
-    from pyspark.sql import Window
+    from kestrel.operators.windows import previous_in_order
 
-    rows = changes.dropDuplicates(["channel_id", "version"])
-    w = Window.partitionBy("channel_id").orderBy("version")
-    prev = rows.select(
-        "channel_id", "version", "name", "updated_at", F.lag("name").over(w).alias("old_name"),
-        F.lag("version").over(w).alias("_prev_version"),
-    )
-    return prev.where(F.col("_prev_version").isNotNull() & ~F.col("name").eqNullSafe(F.col("old_name"))).select(
-        "channel_id", "version", "old_name", F.col("name").alias("new_name"),
+    rows = changes.dropDuplicates(["channel_id", "version"]).select("channel_id", "version", "name", "updated_at")
+    prev = previous_in_order(rows, "channel_id", "version", ["name"])
+    return prev.where(F.col("prev_version").isNotNull() & ~F.col("name").eqNullSafe(F.col("prev_name"))).select(
+        "channel_id", "version", F.col("prev_name").alias("old_name"), F.col("name").alias("new_name"),
         F.col("updated_at").cast("timestamp").alias("updated_at"),
     )
 
@@ -178,14 +175,16 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 def thread_activity(messages: DataFrame) -> DataFrame:
     """Per thread: message and reply counts and first and last time.
 
-    Shuffled once on the thread id: the de-duplication on (thread, message)
-    reuses that partitioning, because copies share their thread.
+    Two aggregation levels keep a busy thread from landing in one task: the
+    de-duplication is shuffled on (thread, message), which spreads any thread
+    across tasks, and the per-thread totals are partial aggregates, so a hot
+    thread sends one partial row per task.  Fixed-width aggregates keep both
+    levels hash aggregates.
     """
     m = messages.select(
         F.coalesce("parent_id", "message_id").alias("thread_id"), "message_id",
         F.col("parent_id").isNotNull().cast("int").alias("is_reply"), "created_at",
-    ).repartition("thread_id")
-    # Fixed-width aggregates keep the de-duplication a hash aggregate.
+    )
     once = m.groupBy("thread_id", "message_id").agg(
         F.max("is_reply").alias("is_reply"), F.min("created_at").alias("created_at")
     )
