@@ -89,11 +89,11 @@ def load_transactions(
                     .select("transaction_id"),
                     "transaction_id", "left_anti",
                 )
-        write_batch(good.select(*CLEAN_COLUMNS, "load_date"), clean_dir, batch_id, ["load_date"])
+        write_batch(good.select(*CLEAN_COLUMNS, "load_date"), clean_dir, batch_id, ["load_date"], "transaction_id")
         write_batch(
             bad.select("transaction_id", "store_id", "product_id", "quantity", "raw_order_date",
                        "raw_payment_method", "loaded_at", "reason", "load_date"),
-            quarantine_dir, batch_id, ["load_date"],
+            quarantine_dir, batch_id, ["load_date"], "transaction_id",
         )
         rows.unpersist()
 

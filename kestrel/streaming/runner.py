@@ -61,8 +61,23 @@ def run_batches(
     return q.lastProgress
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch into its own folder; a replay overwrites it."""
+def write_batch(
+    df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None, spread_col: str | None = None,
+    spread: int = 4,
+) -> None:
+    """Write one micro-batch into its own folder; a replay overwrites it.
+
+    With ``partition_by``, rows are first shuffled on the partition values plus
+    a small hash spread of ``spread_col``: each partition value is written by
+    at most ``spread`` tasks (few files, even without adaptive execution, which
+    micro-batches do not use), and a very large partition value is still
+    shared by several tasks.
+    """
+    if partition_by:
+        keys = [F.col(c) for c in partition_by]
+        if spread_col:
+            keys.append(F.pmod(F.xxhash64(spread_col), F.lit(spread)))
+        df = df.repartition(*keys)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
