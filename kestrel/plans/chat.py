@@ -239,6 +239,30 @@ def arrival_lag(messages: DataFrame, late_seconds: int = 60, accuracy: int = 100
     ).select("day", "n", "late", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"))
 
 
+def reply_latency(messages: DataFrame) -> DataFrame:
+    """Per root message (no parent) that has replies: its channel, time, first
+    direct reply, reply count, and the seconds until that first reply.
+
+    Replies are summarised per parent with partial aggregation, so a very busy
+    thread adds one partial row per task; the join then meets one row per root.
+    """
+    m = distinct_messages(messages.select("message_id", "channel_id", "parent_id", "created_at"))
+    replies = m.where(F.col("parent_id").isNotNull()).groupBy(F.col("parent_id").alias("thread_id")).agg(
+        F.count(F.lit(1)).alias("replies"), F.min("created_at").alias("first_reply_at")
+    )
+    roots = m.where(F.col("parent_id").isNull()).select(
+        F.col("message_id").alias("thread_id"), "channel_id", F.col("created_at").alias("root_at")
+    )
+    def ts(c: str) -> Column:
+        return F.unix_micros(F.col(c).cast("timestamp"))
+
+    return roots.join(replies, "thread_id").select(
+        "thread_id", "channel_id", F.col("root_at").cast("timestamp").alias("root_at"),
+        F.col("first_reply_at").cast("timestamp").alias("first_reply_at"), "replies",
+        ((ts("first_reply_at") - ts("root_at")) / 1e6).alias("latency_seconds"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 
@@ -288,3 +312,7 @@ def run_daily_active_users_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def run_message_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     return arrival_lag(read_table(spark, root, "chat_messages"))
+
+
+def run_reply_latency(spark: SparkSession, root: str) -> DataFrame:
+    return reply_latency(read_table(spark, root, "chat_messages"))

@@ -72,3 +72,12 @@ e AS (SELECT DISTINCT message_id, channel_id, created_at, unnest(mentioned_users
 SELECT user_id, count(*) AS mentions, count(DISTINCT channel_id) AS channels, max(created_at) AS last_mentioned_at
 FROM e WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+REPLY_LATENCY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM chat_messages),
+r AS (SELECT parent_id, count(*) AS replies, min(created_at) AS first_reply_at FROM d
+      WHERE parent_id IS NOT NULL GROUP BY parent_id)
+SELECT m.message_id AS thread_id, m.channel_id, m.created_at AS root_at, r.first_reply_at, r.replies,
+       (epoch_us(r.first_reply_at) - epoch_us(m.created_at)) / 1e6 AS latency_seconds
+FROM d m JOIN r ON r.parent_id = m.message_id WHERE m.parent_id IS NULL
+"""

@@ -224,6 +224,18 @@ def train_test_split(movies: DataFrame, seed: int = 42, test_fraction: float = 0
     return hash_holdout(rated, "movie_id", seed, test_fraction)
 
 
+def studio_scorecard(movies: DataFrame) -> DataFrame:
+    """Per studio (named ones only): films, mean critic and audience ratings
+    over non-NULL values, and the share of films rated Fresh or Certified Fresh."""
+    fresh = F.col("tomatometer_status").isin("Fresh", "Certified Fresh").cast("double")
+    return movies.where(F.col("studio_name").isNotNull()).groupBy("studio_name").agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.avg("tomatometer_rating").alias("mean_critic_rating"),
+        F.avg("audience_rating").alias("mean_audience_rating"),
+        F.avg(F.coalesce(fresh, F.lit(0.0))).alias("fresh_share"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 
@@ -317,3 +329,7 @@ def run_movie_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 def run_rating_by_release_year(spark: SparkSession, root: str) -> DataFrame:
     return rating_by_release_year(_movies(spark, root))
+
+
+def run_studio_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return studio_scorecard(_movies(spark, root))

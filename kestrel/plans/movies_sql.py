@@ -201,3 +201,10 @@ WHERE audience_rating IS NOT NULL
   AND try_strptime(trim(in_theaters_date), '%Y-%m-%d') IS NOT NULL
 GROUP BY 1
 """
+
+STUDIO_SCORECARD_SQL = """
+SELECT studio_name, count(*) AS movies, avg(tomatometer_rating) AS mean_critic_rating,
+       avg(audience_rating) AS mean_audience_rating,
+       avg(CASE WHEN tomatometer_status IN ('Fresh', 'Certified Fresh') THEN 1.0 ELSE 0.0 END) AS fresh_share
+FROM movies WHERE studio_name IS NOT NULL GROUP BY studio_name
+"""

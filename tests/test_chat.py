@@ -17,6 +17,7 @@ CASES = [
     ("invite_candidates", chat.run_invite_candidates, chat_sql.INVITE_CANDIDATES_SQL),
     ("thread_activity", chat.run_thread_activity, chat_sql.THREAD_ACTIVITY_SQL),
     ("user_mentions", chat.run_user_mentions, chat_sql.USER_MENTIONS_SQL),
+    ("reply_latency", chat.run_reply_latency, chat_sql.REPLY_LATENCY_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     ("rating_scatter_grid", movies.run_rating_scatter_grid, movies_sql.RATING_SCATTER_GRID_SQL, False),
     ("movie_correlations", movies.run_movie_correlations, movies_sql.MOVIE_CORRELATIONS_SQL, False),
     ("rating_by_release_year", movies.run_rating_by_release_year, movies_sql.RATING_BY_RELEASE_YEAR_SQL, False),
+    ("studio_scorecard", movies.run_studio_scorecard, movies_sql.STUDIO_SCORECARD_SQL, False),
 ]
 
 
