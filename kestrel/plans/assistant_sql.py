@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for utterance routing."""
+"""Expected-result SQL (DuckDB dialect) for utterance routing."""
 
 UTTERANCE_INTENTS_SQL = """
 WITH c AS (SELECT conv_id, turn, text, replace(lower(text), 'helper', '') AS cmd

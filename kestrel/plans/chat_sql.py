@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the chat-table jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the chat-table jobs return."""
 
 _SNAPSHOT = """
 SELECT channel_id, s.t AS channel_type, s.n AS name, s.m AS members,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the clinical-table jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the clinical-table jobs return."""
 
 _DIABETES = ["Pregnancies", "Glucose", "BloodPressure", "SkinThickness", "Insulin", "BMI",
              "DiabetesPedigreeFunction", "Age", "Outcome"]

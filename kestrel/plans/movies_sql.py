@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the film-table jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the film-table jobs return."""
 
 _ITEMS = """
 SELECT movie_id, movie_title, audience_rating,

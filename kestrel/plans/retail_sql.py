@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each retail KPI returns.
+"""Expected-result SQL (DuckDB dialect) stating what each retail KPI returns.
 
 Each constant reads the raw tables as views named after them.  The tests run
 them with DuckDB and compare with the Spark jobs.
