@@ -6,8 +6,9 @@ from kestrel.operators.quantiles import exact_quantiles
 PROBS = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
 
 
+@pytest.mark.parametrize("limit", [0, 1_000_000])
 @pytest.mark.parametrize("kind", ["continuous", "repeated", "tiny", "constant"])
-def test_matches_numpy_linear(spark, kind):
+def test_matches_numpy_linear(spark, kind, limit):
     rng = np.random.default_rng(3)
     if kind == "continuous":
         data = {"a": rng.normal(size=5000), "b": rng.exponential(size=3000)}
@@ -21,7 +22,7 @@ def test_matches_numpy_linear(spark, kind):
         data = {"a": np.full(100, 2.5), "b": np.array([1.0, 1.0])}
     rows = [(g, float(v)) for g, vs in data.items() for v in vs] + [("a", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.n, r.quantiles) for r in exact_quantiles(df, "v", ["g"], PROBS).collect()}
+    got = {r.g: (r.n, r.quantiles) for r in exact_quantiles(df, "v", ["g"], PROBS, in_memory_limit=limit).collect()}
     for g, vs in data.items():
         n, qs = got[g]
         assert n == len(vs)
@@ -31,7 +32,7 @@ def test_matches_numpy_linear(spark, kind):
 def test_without_groups(spark):
     vals = np.random.default_rng(5).uniform(size=2000)
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    r = exact_quantiles(df, "v", [], [0.5]).first()
+    r = exact_quantiles(df, "v", [], [0.5], in_memory_limit=0).first()
     assert r.n == 2000 and r.quantiles[0] == pytest.approx(np.quantile(vals, 0.5), abs=1e-12)
 
 
