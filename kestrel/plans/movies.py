@@ -3,7 +3,8 @@ rating regression.
 
 Everything here is native column expressions, hash aggregates and joins:
 token scoring uses higher-order array functions on each row, genre encoding is
-an explode plus two aggregates, and modes and quantiles are partial aggregates.
+an explode plus two aggregates, modes are hash aggregates, and quantiles come
+from the size-checked exact quantile operator.
 """
 
 from __future__ import annotations
