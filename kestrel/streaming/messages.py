@@ -31,7 +31,7 @@ MESSAGE_COLUMNS = [
 
 # Part of every checkpoint and table path: bump it when a stateful plan changes
 # shape, so a new plan never resumes from an incompatible checkpoint.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 REDELIVERY_WINDOW = "1 hour"
 WINDOW = "10 minutes"
@@ -53,9 +53,20 @@ def without_redeliveries(stream: DataFrame) -> DataFrame:
     )
 
 
-def feed_rows(messages: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per message and member of its channel (stream-static inner join)."""
-    return messages.join(members.select("channel_id", F.col("user_id").alias("recipient_id")), "channel_id").select(
+def feed_rows(messages: DataFrame, members: DataFrame, spread: int = 8) -> DataFrame:
+    """One row per message and member of its channel (stream-static inner join).
+
+    Micro-batches run without adaptive skew handling, so the join key is
+    salted: each message takes one of ``spread`` salts from its id and every
+    membership row is repeated once per salt.  A busy channel's messages then
+    spread over ``spread`` tasks, while every message still meets all members.
+    """
+    salted_members = members.select(
+        "channel_id", F.col("user_id").alias("recipient_id"),
+        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_salt"),
+    )
+    salted = messages.withColumn("_salt", F.pmod(F.xxhash64("message_id"), F.lit(spread)).cast("int"))
+    return salted.join(salted_members, ["channel_id", "_salt"]).select(
         "message_id", "recipient_id", "channel_id", F.coalesce("parent_id", "message_id").alias("thread_id"),
         "created_at",
     )
