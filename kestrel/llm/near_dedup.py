@@ -5,12 +5,14 @@ values.  Two sets of the wanted similarity differ in few positions, at most
 ``MAX_DISTANCE`` but for a chance below one in 10,000 at the very threshold.  The positions
 are split into 12 chunks.  Of 23 differences at least one chunk has at most
 one, so every chunk is indexed once per position with that position left out:
-any pair within the distance shares at least one of these 64 keys.  Candidate
-pairs are confirmed on their full shingle sets.
+any pair within the distance shares at least one of these 64 keys.
 
 Identical sets are folded into one node first.  Within a key, all nodes are
-compared with the smallest one; only nodes that this leaves in different groups
-are then compared with each other, in blocks of bounded size.
+compared with the smallest one; only nodes that this leaves apart are then compared
+with each other, in blocks of bounded size.  This gives groups of documents that are
+connected by near signatures.  Links are confirmed on the full shingle sets within these
+groups, again in blocks.  A block yields only links that join two of its parts, so a large
+group of near copies never turns into all of its pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ POSITIONS = 64
 CHUNKS = 12
 MAX_DISTANCE = 2 * CHUNKS - 1
 BLOCK_ROWS = 1024
+SET_ROWS = 256
 
 
 def _signatures(width: int):
@@ -89,75 +92,79 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(apart <= MAX_DISTANCE))
 
 
-def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by cell: pairs within a cell that are near, in different groups, and whose first common key it is."""
-
-    def pairs(cell: pa.Table) -> pa.RecordBatch | None:
-        cell = cell.combine_chunks()
-        side = cell.column("side").to_numpy()
-        node, group = cell.column("node").to_numpy(), cell.column("label").to_numpy()
-        signature = _as_matrix(cell.column("signature").combine_chunks())
-        left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-        found = []
-        for i in left:
-            other = right[(group[right] != group[i]) & ((side[right] == 1) | (node[right] > node[i]))]
-            close = other[(signature[other] != signature[i]).sum(axis=1) <= MAX_DISTANCE]
-            if len(close):
-                same = _chunk_keys(signature[close]) == _chunk_keys(signature[i : i + 1])
-                key = np.uint64(int(cell.column("key")[0].as_py()) % (1 << 64))
-                first = _chunk_keys(signature[i : i + 1])[0][same.argmax(axis=1)] == key
-                found.append(np.stack([np.minimum(node[close], node[i]), np.maximum(node[close], node[i])])[:, first])
-        if not found:
-            return None
-        both = np.concatenate(found, axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
-
-    rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        marks = np.stack([batch.column(c).to_numpy() for c in ("key", "row", "col")])
-        cuts = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1), batch.num_rows]
-        for a, b in zip(cuts, cuts[1:]):
-            piece = batch.slice(a, b - a)
-            if rest and any(rest[0].column(c)[0] != piece.column(c)[0] for c in ("key", "row", "col")):
-                if (out := pairs(pa.Table.from_batches(rest))) is not None:
-                    yield out
-                rest = []
-            rest.append(piece)
-    if rest and (out := pairs(pa.Table.from_batches(rest))) is not None:
-        yield out
+CELL = ("key", "row", "col")
 
 
-def _sets(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found, ends = text_shingles(batch.column("text"), width)
-            sets = [np.unique(found[a:b]).tobytes() for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.large_binary())], ["node", "members"])
+def _cells(members: DataFrame, sizes: DataFrame, rows: int) -> DataFrame:
+    """Cut each key's members into blocks of about `rows` and bring every two blocks of a key together in a cell.
 
-    return run
+    `sizes` has key and size.  side is 0 for the cell's first block, 1 for its second, 2 where both are the same.
+    """
+    block, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (
+        members.join(sizes.select("key", F.ceil(F.col("size") / rows).alias("blocks")), "key")
+        .withColumn("block", block).withColumn("other", other)
+        .withColumn("row", F.least("block", "other")).withColumn("col", F.greatest("block", "other"))
+        .withColumn("side", F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1).cast("int"))
+        .drop("blocks", "block", "other").repartition(*CELL).sortWithinPartitions(*CELL)
+    )
+
+
+def _links(percent: int | None):
+    """Arrow function over cells: links that join the groups of a cell, as few as will do.
+
+    Two nodes are linked if their signatures are within the distance and, given `percent`, their full sets are similar enough.
+    """
 
+    def alike(one: pa.Scalar, two: pa.Scalar) -> bool:
+        x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, two))
+        if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+            return False
+        shared = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+    def links(cell: pa.Table) -> pa.RecordBatch:
+        side, node = cell.column("side").to_numpy(), cell.column("node").to_numpy()
+        _, group = np.unique(cell.column("label").to_numpy(), return_inverse=True)
+        signature = np.concatenate([_as_matrix(c) for c in cell.column("signature").chunks])
+        right, found = np.flatnonzero(side != 0), []
+        for i in np.flatnonzero(side != 1):
+            other = right[group[right] != group[i]]
+            apart = (signature[other] != signature[i]).sum(axis=1)
+            for j in other[np.argsort(apart, kind="stable")][: int((apart <= MAX_DISTANCE).sum())]:
+                if group[j] != group[i] and (percent is None or alike(cell.column("members")[i], cell.column("members")[j])):
+                    group[group == group[j]] = group[i]
+                    found.append((node[i], node[j]))
+        a, b = zip(*found) if found else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-def _confirmed(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
         for batch in batches:
-            keep = []
-            for one, two in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, two))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            if not batch.num_rows:
+                continue
+            marks = np.stack([batch.column(c).to_numpy() for c in CELL])
+            cuts = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+            for start, stop in zip(cuts, cuts[1:]):
+                piece = batch.slice(start, stop - start)
+                if rest and any(rest[0].column(c)[0] != piece.column(c)[0] for c in CELL):
+                    yield links(pa.Table.from_batches(rest))
+                    rest = []
+                rest.append(piece)
+        if rest:
+            yield links(pa.Table.from_batches(rest))
 
     return run
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    with_sets = (
-        pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
-    )
-    return with_sets.mapInArrow(_confirmed(percent), "a long, b long")
+def _sets(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found, ends = text_shingles(batch.column("text"), width)
+            sets = [np.unique(found[a:b]).tobytes() for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.large_binary())], ["node", "members"])
+
+    return run
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -185,44 +192,30 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     shared = keys.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
     members = keys.join(shared, "key").checkpoint()
 
+    # Near signatures first: each node with the smallest one of its keys, then what this leaves apart.
     signatures = nodes.groupBy("node").agg(F.first("signature").alias("signature"))
     to_leader = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     near = (
         to_leader.join(signatures.toDF("a", "sig_a"), "a").join(signatures.toDF("b", "sig_b"), "b")
-        .select("a", "b", "sig_a", "sig_b").mapInArrow(_near, "a long, b long")
+        .select("a", "b", "sig_a", "sig_b").mapInArrow(_near, "a long, b long").checkpoint()
     )
-    involved = members.select(F.col("node").alias("doc_id")).distinct()
+    label = near.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("label"))
+    above = label.toDF("label", "above")
+    label = label.join(above, "label", "left").select("node", F.coalesce("above", "label").alias("label")).checkpoint()
+    labelled = members.select("key", "node").join(label, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    split = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size")).where("low <> high")
+    cells = _cells(labelled.join(signatures, "node"), split, BLOCK_ROWS)
+    groups = connected_components(near.unionByName(cells.mapInArrow(_links(None), "a long, b long"))).toDF("node", "key")
+    groups = groups.unionByName(groups.select(F.col("key").alias("node"), "key").distinct()).checkpoint()
+
+    # All links lie within these groups; confirm them there on the full sets.
     sets = (
-        rows.join(involved, "doc_id", "left_semi").mapInArrow(_sets(width), "node long, members binary")
-        .groupBy("node").agg(F.min("members").alias("members")).checkpoint()
-    )
-    links = _confirm(near, sets, percent).checkpoint()
-
-    label = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("label"))
-    label = (
-        label.join(label.toDF("label", "above"), "label", "left")
-        .select("node", F.coalesce("above", "label").alias("label")).checkpoint()
-    )
-    labelled = members.join(label, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    split = (
-        labelled.groupBy("key")
-        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
-        .where("low <> high").select("key", F.ceil(F.col("size") / BLOCK_ROWS).alias("blocks"))
-    )
-    # Every block of a key meets every other one: a node stands in one row or column of cells per block.
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    cells = (
-        labelled.select("key", "node", "label").join(split, "key").join(signatures, "node")
-        .withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", "node", "label", "signature",
-                F.least("block", "other").alias("row"), F.greatest("block", "other").alias("col"),
-                F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1)
-                .cast("int").alias("side"))
-        .repartition("key", "row", "col").sortWithinPartitions("key", "row", "col")
+        rows.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").mapInArrow(_sets(width), "node long, members binary")
+        .groupBy("node").agg(F.min("members").alias("members"))
     )
-    across = cells.mapInArrow(_cross_pairs, "a long, b long").distinct()
-    all_links = links.unionByName(_confirm(across, sets, percent)).distinct()
-    components = connected_components(all_links)
+    full = groups.join(signatures, "node").join(sets, "node").withColumn("label", F.col("node"))
+    cells = _cells(full, groups.groupBy("key").agg(F.count("*").alias("size")), SET_ROWS)
+    components = connected_components(cells.mapInArrow(_links(percent), "a long, b long"))
 
     classes = (
         nodes.join(components, "node", "left")

@@ -55,6 +55,7 @@ def test_components_equal_brute_force(spark):
 
 def test_hot_key_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("kestrel.llm.near_dedup.BLOCK_ROWS", 5)
+    monkeypatch.setattr("kestrel.llm.near_dedup.SET_ROWS", 7)
     rows = made_up_corpus(3, groups=3, copies=40)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in near_duplicate_components(docs, 3, 85).collect()}
