@@ -13,10 +13,6 @@ with the number of distinct values.  Here:
    values is small by construction.
 
 The result equals pandas/numpy "linear" quantiles at position p x (n - 1).
-
-The choice is size-checked: when no group holds more than ``in_memory_limit``
-values, Spark's exact ``percentile`` (whose buffer is then bounded by that
-limit) does the work in one aggregate; larger groups take the bucketed path.
 """
 
 from __future__ import annotations
@@ -45,25 +41,18 @@ def exact_quantiles(
     probs: list[float],
     out_col: str = "quantiles",
     buckets: int = 256,
-    in_memory_limit: int = 1_000_000,
 ) -> DataFrame:
     """One row per group: ``n`` and an array of the requested quantiles (NULL
     values ignored; groups without values are absent)."""
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    largest = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= in_memory_limit:
-        return vals.groupBy(*group_cols).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs])).alias(out_col),
-        )
     grid = [i / buckets for i in range(1, buckets)]
     # Split points per group: a bounded summary (buckets - 1 numbers per group).
     splits = vals.groupBy(*group_cols).agg(
         F.array_sort(F.array_distinct(F.percentile_approx("_v", grid, 10000))).alias("_splits")
     )
-    bucketed = join_null_safe(vals, F.broadcast(splits), group_cols)
+    bucketed = join_null_safe(vals, splits, group_cols)
     bucketed = bucketed.select(*group_cols, "_v", F.size(F.filter("_splits", lambda s: s <= F.col("_v"))).alias("_b"))
     per_bucket = bucketed.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_c"))
     w_before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

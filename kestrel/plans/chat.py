@@ -127,35 +127,33 @@ def invite_candidates(users: DataFrame, k: int = 8) -> DataFrame:
     )
 
 
-def _words_prefixes(text: Column, max_len: int) -> Column:
-    """Every prefix (1..max_len characters) of every lower-case word of a text."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
-    per_word = F.transform(
-        words, lambda w: F.transform(F.sequence(F.lit(1), F.least(F.length(w), F.lit(max_len))),
-                                     lambda n: F.substring(w, 1, n))
-    )
+def _name_words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
+
+
+def _beginnings(text: Column) -> Column:
+    """Every beginning, of any length, of a name read from each of its words on, in small letters."""
+    words = _name_words(text)
+    rests = F.transform(words, lambda w, i: F.array_join(F.slice(words, i + 1, F.size(words)), " "))
+    per_word = F.transform(rests, lambda r: F.transform(F.sequence(F.lit(1), F.length(r)), lambda n: F.substring(r, F.lit(1), n)))
     return F.array_distinct(F.flatten(per_word))
 
 
-def search_autocomplete(searches: DataFrame, snapshot: DataFrame, users: DataFrame, max_len: int = 16) -> DataFrame:
+def search_autocomplete(searches: DataFrame, snapshot: DataFrame, users: DataFrame) -> DataFrame:
     """For each (viewer_id, prefix): the viewer's team channels and the other
-    users with a name word starting with the prefix (case-insensitive).
+    users with a name word starting with the prefix, whatever its length or case.
 
-    Names are indexed by their word prefixes (linear in the text), and the
-    searches meet the index through equi-joins, never through pairs of users.
+    Names are indexed by their beginnings, and the searches meet the index
+    through equi-joins, never through pairs of users.
     """
-    q = searches.select("viewer_id", F.lower("prefix").alias("prefix")).where(
-        (F.length("prefix") > 0) & (F.length("prefix") <= max_len)
-    ).distinct()
-    user_index = users.select(
-        "user_id", "name", F.explode(_words_prefixes(F.col("name"), max_len)).alias("prefix")
-    )
+    q = searches.select("viewer_id", F.array_join(_name_words(F.col("prefix")), " ").alias("prefix")).where(F.length("prefix") > 0).distinct()
+    user_index = users.select("user_id", "name", F.explode(_beginnings(F.col("name"))).alias("prefix"))
     user_hits = q.join(user_index, "prefix").where(F.col("user_id") != F.col("viewer_id")).select(
         "viewer_id", "prefix", F.lit("user").alias("kind"), F.col("user_id").alias("id"), "name"
     )
     team = snapshot.where(F.col("channel_type") == TEAM)
     chan_index = team.select(
-        "channel_id", "name", F.explode(_words_prefixes(F.col("name"), max_len)).alias("prefix")
+        "channel_id", "name", F.explode(_beginnings(F.col("name"))).alias("prefix")
     )
     mine = memberships(team).select(F.col("user_id").alias("viewer_id"), "channel_id")
     chan_hits = q.join(mine, "viewer_id").join(chan_index, ["channel_id", "prefix"]).select(
@@ -316,3 +314,9 @@ def run_message_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def run_reply_latency(spark: SparkSession, root: str) -> DataFrame:
     return reply_latency(read_table(spark, root, "chat_messages"))
+
+
+def run_channel_search_autocomplete(spark: SparkSession, root: str) -> DataFrame:
+    """What each search typed into the search box offers to its viewer."""
+    searches = read_table(spark, root, "chat_searches").select(F.col("user_id").alias("viewer_id"), F.col("typed_text").alias("prefix"))
+    return search_autocomplete(searches, merge_channel_changes(read_table(spark, root, "chat_channels")), read_table(spark, root, "chat_users"))

@@ -246,8 +246,9 @@ def common_top_products(tx: DataFrame, products: DataFrame, k: int = 15) -> Data
 
 
 def company_totals(tx: DataFrame, products: DataFrame) -> DataFrame:
-    """One row: total_sales and total_cost over every joinable line."""
-    return sales_and_cost(tx.withColumn("_all", F.lit(1)), products, ["_all"]).drop("_all")
+    """One row: total_sales and total_cost over every joinable line; NULLs if there is none."""
+    per_store = sales_and_cost(tx, products, ["store_id"])
+    return per_store.agg(F.sum("total_sales").alias("total_sales"), F.sum("total_cost").alias("total_cost"))
 
 
 def gross_profit(tx: DataFrame, products: DataFrame) -> DataFrame:
@@ -275,14 +276,11 @@ def profit_shares(tx: DataFrame, products: DataFrame) -> DataFrame:
     )
     long = g.select("*", divisor.alias("_div"), F.explode(rows).alias("r"))
 
-    def pos(c: F.Column) -> F.Column:
-        return F.when(c > 0, c)
-
     return long.select(
         F.col("r.metric").alias("metric"),
         F.col("r.amount").alias("amount"),
-        (F.lit(100.0) * F.col("r.amount") / pos(F.col("_div"))).alias("pct"),
-        (F.lit(100.0) * F.col("r.amount") / pos(F.col("total_sales").cast("double"))).alias("pct_of_sales"),
+        F.try_divide(F.lit(100.0) * F.col("r.amount"), F.col("_div")).alias("pct"),
+        F.try_divide(F.lit(100.0) * F.col("r.amount"), F.col("total_sales").cast("double")).alias("pct_of_sales"),
     )
 
 

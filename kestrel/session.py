@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -24,16 +25,25 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def dataset_tag(path: str) -> str:
-    """A short, file-name-safe tag for an input folder, so outputs of different
-    inputs never overwrite each other."""
-    tail = "_".join(p for p in path.rstrip("/").split("/")[-2:] if p)
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", tail) or "root"
+def dataset_tag(spark: SparkSession, path: str) -> str:
+    """A file-name-safe tag for an input folder: its last names, for readers, and a
+    hash of the full, qualified path, so that no two inputs share their outputs."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") or "/")
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    full = store.makeQualified(folder).toString()
+    tail = re.sub(r"[^A-Za-z0-9_.-]", "_", "_".join(p for p in path.rstrip("/").split("/")[-2:] if p))
+    return f"{tail or 'root'}-{hashlib.sha256(full.encode()).hexdigest()[:16]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
 
 
 def output_path(spark: SparkSession, source_root: str, *parts: str) -> str:
     """Folder below the shared root for one job's output over one input folder."""
-    return "/".join([shared_root(spark), "kestrel", dataset_tag(source_root), *parts])
+    return "/".join([shared_root(spark), "kestrel", dataset_tag(spark, source_root), *parts])
 
 
 def build_session(app_name: str = "kestrel", master: str | None = None) -> SparkSession:

@@ -49,8 +49,8 @@ def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Typed columns: the declared schema bound by position (its names win), or
-    types inferred in one sampling pass when no schema is given."""
+    types inferred from all rows when no schema is given."""
     if schema is not None:
         return _reader(spark).schema(schema).option("enforceSchema", True).csv(path)
-    df = _reader(spark).option("inferSchema", True).option("samplingRatio", 0.1).csv(path)
+    df = _reader(spark).option("inferSchema", True).csv(path)
     return df.toDF(*clean_names(header_names(spark, path)))

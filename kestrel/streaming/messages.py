@@ -1,10 +1,13 @@
 """Live chat message streams: ingest without redeliveries, per-member feed,
 windowed active users, and hourly channel activity.
 
-Messages arrive in arrival (received_at) order and a redelivery is an exact
-copy, received_at included.  De-duplication therefore keeps message ids only
-within a watermark on received_at, so its state stays bounded however long the
-stream runs, while late messages (old created_at) are still kept.
+One stream keeps the message table.  Each micro-batch drops the messages that
+the table already holds; a redelivery is an exact copy, received_at included,
+so only the table's partitions for the batch's arrival days are read.  Files may come in any
+order and messages may be late by any time: nothing depends on a watermark.
+
+The other jobs bring this table up to date and derive their result from it, so late
+messages and channel changes are always taken into account.
 """
 
 from __future__ import annotations
@@ -15,25 +18,22 @@ from pyspark.sql import functions as F
 from kestrel.plans import chat
 from kestrel.session import output_path
 from kestrel.sources.tables import read_table
-from kestrel.streaming.runner import (
-    latest_per_key,
-    read_batches,
-    run_batches,
-    run_to_files,
-    stream_table,
-    write_batch,
-)
+from kestrel.streaming.runner import read_batches, run_batches, stream_table, write_batch
 
 MESSAGE_COLUMNS = [
     "message_id", "channel_id", "user_id", "text", "parent_id", "mentioned_users", "attachment_urls", "created_at",
     "received_at",
 ]
 
-# Part of every checkpoint and table path: bump it when a stateful plan changes
-# shape, so a new plan never resumes from an incompatible checkpoint.
-STATE_VERSION = "v2"
+MESSAGE_SCHEMA = (
+    "message_id string, channel_id string, user_id string, text string, parent_id string, mentioned_users array<string>, "
+    "attachment_urls array<string>, created_at timestamp, received_at timestamp, received_on date"
+)
+
+# Part of every checkpoint and table path: bump it when a table changes shape,
+# so a new plan never resumes from an incompatible checkpoint.
+STATE_VERSION = "v3"
 
-REDELIVERY_WINDOW = "1 hour"
 WINDOW = "10 minutes"
 LATENESS_MINUTES = 10
 
@@ -45,28 +45,9 @@ def as_delivered(messages: DataFrame) -> DataFrame:
     )
 
 
-def without_redeliveries(stream: DataFrame) -> DataFrame:
-    """Drop redelivered copies; state is kept for one redelivery window of arrival time."""
-    return (
-        as_delivered(stream).withWatermark("received_at", REDELIVERY_WINDOW)
-        .dropDuplicatesWithinWatermark(["message_id"])
-    )
-
-
-def feed_rows(messages: DataFrame, members: DataFrame, spread: int = 8) -> DataFrame:
-    """One row per message and member of its channel (stream-static inner join).
-
-    Micro-batches run without adaptive skew handling, so the join key is
-    salted: each message takes one of ``spread`` salts from its id and every
-    membership row is repeated once per salt.  A busy channel's messages then
-    spread over ``spread`` tasks, while every message still meets all members.
-    """
-    salted_members = members.select(
-        "channel_id", F.col("user_id").alias("recipient_id"),
-        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_salt"),
-    )
-    salted = messages.withColumn("_salt", F.pmod(F.xxhash64("message_id"), F.lit(spread)).cast("int"))
-    return salted.join(salted_members, ["channel_id", "_salt"]).select(
+def feed_rows(messages: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per message and member of its channel."""
+    return messages.join(members.select("channel_id", F.col("user_id").alias("recipient_id")), "channel_id").select(
         "message_id", "recipient_id", "channel_id", F.coalesce("parent_id", "message_id").alias("thread_id"),
         "created_at",
     )
@@ -75,14 +56,14 @@ def feed_rows(messages: DataFrame, members: DataFrame, spread: int = 8) -> DataF
 def counted_for_window(messages: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """Attach the 10-minute window and keep messages received no later than the
     window end plus the allowed lateness.  The rule depends only on the row, so
-    the stream and a batch run over the same rows keep the same messages."""
+    the order in which files come in does not matter."""
     w = messages.withColumn("w", F.window("created_at", WINDOW))
     limit = F.col("w.end") + F.expr(f"INTERVAL {lateness_minutes} MINUTES")
     return w.where(F.col("received_at") <= limit)
 
 
 def active_users(counted: DataFrame) -> DataFrame:
-    agg = counted.groupBy("channel_id", "w").agg(F.size(F.collect_set("user_id")).cast("long").alias("active_users"))
+    agg = counted.groupBy("channel_id", "w").agg(F.count_distinct("user_id").alias("active_users"))
     label = F.when(F.col("active_users") == 0, "none").when(F.col("active_users") == 1, "one").otherwise("many")
     return agg.select(
         "channel_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "active_users",
@@ -93,99 +74,57 @@ def active_users(counted: DataFrame) -> DataFrame:
 def hourly_activity(messages: DataFrame) -> DataFrame:
     """Messages, authors, attachments and replies per channel and hour.
 
-    The state per (channel, hour) is the set of message summaries, so an exact
-    redelivery adds nothing; this needs no separate de-duplication operator and
-    lets the aggregation run in update mode.
-    """
-    summary = F.struct(
-        "message_id", "user_id", F.size("attachment_urls").alias("n_att"),
-        F.col("parent_id").isNotNull().alias("is_reply"),
+    Rows are summed per author first, so a busy channel's hour is small when its authors are counted."""
+    hour = F.date_trunc("hour", "created_at").alias("hour")
+    per_author = messages.groupBy("channel_id", hour, "user_id").agg(
+        F.count("*").alias("messages"), F.sum(F.greatest(F.size("attachment_urls"), F.lit(0))).alias("attachments"),
+        F.count("parent_id").alias("replies"),
     )
-    agg = messages.groupBy("channel_id", F.date_trunc("hour", "created_at").alias("hour")).agg(
-        F.collect_set(summary).alias("m")
-    )
-    return agg.select(
-        "channel_id", "hour",
-        F.size("m").cast("long").alias("messages"),
-        F.size(F.array_distinct(F.filter(F.transform("m", lambda x: x["user_id"]), lambda u: u.isNotNull())))
-        .cast("long").alias("authors"),
-        F.aggregate("m", F.lit(0).cast("long"), lambda acc, x: acc + F.greatest(x["n_att"], F.lit(0))).alias(
-            "attachments"),
-        F.size(F.filter("m", lambda x: x["is_reply"])).cast("long").alias("replies"),
+    return per_author.groupBy("channel_id", "hour").agg(
+        F.sum("messages").alias("messages"), F.count("user_id").alias("authors"),
+        F.sum("attachments").alias("attachments"), F.sum("replies").alias("replies"),
     )
 
 
 # ---------------------------------------------------------------- restartable jobs
 
 
-def _paths(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
-    base = output_path(spark, root, "streams", STATE_VERSION, job)
-    return f"{base}/table", f"{base}/_checkpoint"
-
-
 def ingest_messages(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append every distinct delivered message to the message table; resumes
     from its checkpoint after a stop."""
-    sink, ckpt = _paths(spark, root, "message_ingest")
-    stream = without_redeliveries(stream_table(spark, root, "chat_messages", max_files_per_trigger))
-    run_to_files(stream, sink, ckpt)
-    return spark.read.parquet(sink)
+    base = output_path(spark, root, "streams", STATE_VERSION, "messages")
+    table = f"{base}/table"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = as_delivered(batch).dropDuplicates(["message_id"]).withColumn("received_on", F.to_date("received_at"))
+        held = read_batches(spark, table, MESSAGE_SCHEMA)
+        if held is not None:
+            days = [row[0] for row in new.select("received_on").distinct().collect()]
+            earlier = held.where((F.col("batch") < batch_id) & F.col("received_on").isin(days)).select("message_id")
+            new = new.join(earlier, "message_id", "left_anti")
+        write_batch(new, table, batch_id, ["received_on"], "message_id")
+
+    run_batches(stream_table(spark, root, "chat_messages", max_files_per_trigger), f"{base}/_checkpoint", handle)
+    messages = read_batches(spark, table, MESSAGE_SCHEMA)
+    if messages is None:
+        messages = as_delivered(read_table(spark, root, "chat_messages")).limit(0)
+    return messages.select(*MESSAGE_COLUMNS)
 
 
 def message_feed(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Deliveries of all messages to the present members of their channels."""
     from kestrel.streaming.channels import upsert_channels
 
-    sink, ckpt = _paths(spark, root, "message_feed")
-    # The static side is the maintained channel table (one row per channel),
-    # brought up to date first, rather than a re-merge of all change records
-    # in every micro-batch.
     members = chat.memberships(upsert_channels(spark, root))
-    stream = without_redeliveries(stream_table(spark, root, "chat_messages", max_files_per_trigger))
-    run_to_files(feed_rows(stream, members), sink, ckpt)
-    return spark.read.parquet(sink)
+    return feed_rows(ingest_messages(spark, root, max_files_per_trigger), members)
 
 
 def active_users_windows(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Windows are emitted by the stream once the event-time watermark passes
-    them (append mode), so each is written exactly once.  Windows still open
-    when the input ends are computed from their own rows with the same rule,
-    so the returned table is the final result over the whole stream."""
-    sink, ckpt = _paths(spark, root, "active_users_windows")
-    # Distinct authors are a set, so redelivered copies change nothing here.
-    stream = as_delivered(stream_table(spark, root, "chat_messages", max_files_per_trigger))
-    delay = f"{LATENESS_MINUTES * 60 + 1} seconds"
-    counted = counted_for_window(stream.withWatermark("created_at", delay))
-    progress = run_to_files(active_users(counted), sink, ckpt)
-    closed = spark.read.parquet(sink)
-    mark = None
-    if progress and progress.get("eventTime", {}).get("watermark"):
-        mark = progress["eventTime"]["watermark"]
-    rows = as_delivered(read_table(spark, root, "chat_messages"))
-    if mark:
-        # Only rows of windows ending after the final watermark can be missing.
-        rows = rows.where(F.col("created_at") > F.to_timestamp(F.lit(mark)) - F.expr(f"INTERVAL {WINDOW}"))
-    still_open = active_users(counted_for_window(rows))
-    if mark:
-        still_open = still_open.where(F.col("window_end") > F.to_timestamp(F.lit(mark)))
-    return closed.unionByName(still_open.join(closed.select("channel_id", "window_start"),
-                                              ["channel_id", "window_start"], "left_anti"))
+    return active_users(counted_for_window(ingest_messages(spark, root, max_files_per_trigger)))
 
 
 def channel_hourly_activity(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Update-mode aggregation: each micro-batch writes the (channel, hour) rows
-    it changed into its own folder; the table is the latest row per key, so a
-    late message updates its hour and a replayed batch replaces itself."""
-    table, ckpt = _paths(spark, root, "channel_hourly_activity")
-    stream = as_delivered(stream_table(spark, root, "chat_messages", max_files_per_trigger))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
-
-    run_batches(hourly_activity(stream), ckpt, handle, mode="update")
-    written = read_batches(spark, table)
-    if written is None:
-        return hourly_activity(as_delivered(read_table(spark, root, "chat_messages")).limit(0))
-    return latest_per_key(written, ["channel_id", "hour"])
+    return hourly_activity(ingest_messages(spark, root, max_files_per_trigger))
 
 
 def run_message_ingest(spark: SparkSession, root: str) -> DataFrame:

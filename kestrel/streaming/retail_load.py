@@ -30,6 +30,15 @@ CLEAN_COLUMNS = [
     "transaction_id", "store_id", "product_id", "quantity", "order_date", "order_year", "payment_method", "loaded_at",
 ]
 
+CLEAN_SCHEMA = (
+    "transaction_id long, store_id long, product_id long, quantity long, order_date date, order_year int, "
+    "payment_method string, loaded_at timestamp, load_date date"
+)
+QUARANTINE_SCHEMA = (
+    "transaction_id long, store_id long, product_id long, quantity long, raw_order_date string, "
+    "raw_payment_method string, loaded_at timestamp, reason string, load_date date"
+)
+
 
 def canonical_payment(col: str | Column = "payment_method") -> Column:
     c = F.col(col) if isinstance(col, str) else col
@@ -76,13 +85,13 @@ def load_transactions(
         )
         rows = rows.persist()
         dates = [r[0] for r in rows.select("load_date").distinct().collect()]
-        seen = read_batches(spark, clean_dir)
+        seen = read_batches(spark, clean_dir, CLEAN_SCHEMA)
         good = rows.where(F.col("reason").isNull())
         bad = rows.where(F.col("reason").isNotNull())
         if seen is not None and dates:
             earlier = seen.where(F.col("load_date").isin(dates) & (F.col("batch") < batch_id)).select("transaction_id")
             good = good.join(earlier, "transaction_id", "left_anti")
-            earlier_bad = read_batches(spark, quarantine_dir)
+            earlier_bad = read_batches(spark, quarantine_dir, QUARANTINE_SCHEMA)
             if earlier_bad is not None:
                 bad = bad.join(
                     earlier_bad.where(F.col("load_date").isin(dates) & (F.col("batch") < batch_id))
@@ -98,7 +107,7 @@ def load_transactions(
         rows.unpersist()
 
     run_batches(stream_table(spark, root, "transactions", max_files_per_trigger), ckpt, handle)
-    loaded = read_batches(spark, clean_dir)
+    loaded = read_batches(spark, clean_dir, CLEAN_SCHEMA)
     if loaded is None:
         return validate(read_table(spark, root, "transactions").limit(0), products).select(*CLEAN_COLUMNS)
     return loaded.select(*CLEAN_COLUMNS)
@@ -106,7 +115,7 @@ def load_transactions(
 
 def quarantined(spark: SparkSession, root: str, target: str | None = None) -> DataFrame | None:
     base = target or output_path(spark, root, "retail_load", STATE_VERSION)
-    return read_batches(spark, f"{base}/quarantine")
+    return read_batches(spark, f"{base}/quarantine", QUARANTINE_SCHEMA)
 
 
 def run_retail_transactions_load(spark: SparkSession, root: str) -> DataFrame:

@@ -84,18 +84,11 @@ def write_batch(
     w.parquet(f"{table.rstrip('/')}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, schema_of: DataFrame | None = None) -> DataFrame | None:
-    """All committed micro-batch folders of a table, with the batch id column."""
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame | None:
+    """All micro-batch folders of a table, with the batch id column.  The schema is declared, as a folder may hold no rows."""
     if not _is_dir(spark, table):
         return None
-    return spark.read.option("basePath", table).parquet(table)
-
-
-def latest_per_key(df: DataFrame, keys: list[str], batch_col: str = "batch") -> DataFrame:
-    """For update-mode outputs: the row written by the latest batch for each key."""
-    others = [c for c in df.columns if c not in keys and c != batch_col]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(batch_col)).alias("s"))
-    return latest.select(*keys, "s.*")
+    return spark.read.schema(f"{schema}, batch int").option("basePath", table).parquet(table)
 
 
 def batch_ids(spark: SparkSession, table: str) -> list[int]:
