@@ -39,7 +39,7 @@ from kestrel.sources.tables import read_table
 END_ID = 0
 SAMPLE = 256
 KNOWN_PIECES = 500_000
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 ENDING = r"^(?P<stem>(?s:.*)\pL)(?P<marks>[.,;:!?|*%$#&]+)$"
 BLOCK_SCHEMA = (
     "part int, block int, id_bytes int, tokens binary, doc_ids array<long>, n_tokens long, "
