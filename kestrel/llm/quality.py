@@ -107,11 +107,15 @@ def quality_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     return rows.mapInArrow(_vote(model), "doc_id long, text string, score double")
 
 
-def training_rows(documents: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
-    """Labelled documents outside the held-out fold: those whose crc32(doc_id) mod `folds` is another number."""
+def training_rows(documents: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
+    """A sample of labelled documents outside the held-out fold: those whose crc32(doc_id) mod `folds` is another number.
+
+    It takes the `per_class` ids of each label with the smallest hashes, so only these few meet the documents.
+    """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
-    marked = labels.where(F.col(label).isNotNull() & (fold != held_out)).select("doc_id", F.col(label).alias("label")).distinct()
-    return documents.select("doc_id", "text").join(marked, "doc_id")
+    marked = labels.where(fold != held_out).select("doc_id", F.col(label).alias("label")).distinct()
+    zeros, ones = (marked.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for value in (0, 1))
+    return documents.select("doc_id", "text").join(F.broadcast(zeros.unionByName(ones)), "doc_id").checkpoint()
 
 
 def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:
