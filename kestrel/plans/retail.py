@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kestrel.functions import parse_day_month_year_or_iso, round_half_up
 from kestrel.operators.relational import attach_scalar
 from kestrel.session import output_path
-from kestrel.sources.files import list_files, read_csv_report, write_csv_report
+from kestrel.sources.files import read_csv_report, write_csv_report
 from kestrel.sources.tables import read_table
 
 PRODUCT_DETAILS = [
@@ -403,10 +403,6 @@ def run_product_report_export(spark: SparkSession, root: str) -> DataFrame:
     return export_product_reports(spark, root, output_path(spark, root, "reports"))
 
 
-def run_dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return list_files(spark, root)
-
-
 # ---------------------------------------------------------------- further store reports
 
 

@@ -180,3 +180,11 @@ WITH c AS (SELECT store_id,
            FROM transactions GROUP BY 1, 2)
 SELECT store_id, payment_method, lines, lines / sum(lines) OVER (PARTITION BY store_id) AS share FROM c
 """
+
+# `clean` holds the valid sale lines, each once.
+DAILY_SALES_SQL = """
+SELECT order_date, store_id, c.product_id, count(*) AS lines, sum(quantity) AS units, sum(quantity * price) AS sales,
+       sum(quantity * cost_of_product) AS cost, sum(quantity * (price - cost_of_product)) AS profit, max(loaded_at) AS last_loaded_at
+FROM clean c JOIN products p ON c.product_id = p.product_id
+GROUP BY ALL
+"""

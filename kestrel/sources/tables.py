@@ -44,6 +44,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("channel_id", _STR), ("version", _INT), ("channel_type", _STR), ("name", _STR),
         ("members", T.ArrayType(_STR)), ("updated_at", _TS),
     ),
+    "dataset_files": _schema(("file_id", _LONG), ("path", _STR), ("modified_at", _TS), ("content", _STR)),
     "catalog_pages": _schema(
         ("page_id", _LONG), ("endpoint", _STR), ("page", _INT), ("fetched_at", _TS), ("body", _STR),
     ),
