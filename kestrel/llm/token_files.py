@@ -20,9 +20,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 from uuid import uuid4
 
 import numpy as np
@@ -32,21 +31,24 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import slices
+from kestrel.llm.texts import slices, text_buffer
 from kestrel.session import shared_root
 from kestrel.sources.tables import read_table
 
 END_ID = 0
 SAMPLE = 256
-KNOWN_PIECES = 500_000
+KNOWN_BYTES = 28 << 20
+JOINED_PIECES = 4096
 BLOCK_BYTES = 8 << 20
-ENDING = r"^(?P<stem>(?s:.*)\pL)(?P<marks>[.,;:!?|*%$#&]+)$"
 BLOCK_SCHEMA = (
     "part int, block int, id_bytes int, tokens binary, doc_ids array<long>, n_tokens long, "
     "low_bits int, low binary, high binary, samples binary"
 )
+WHITE = r"\t-\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: A space next to other white space; the tokenizer may join the two in one token.
-JOINED_SPACE = " [S]|[S] ".replace("S", r"\t-\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}")
+JOINED_SPACE = f" [{WHITE}]|[{WHITE}] "
+#: A piece that starts with a space and has no white space after it or at its end.
+SPACED_WORD = f"^ (?s:[^{WHITE}]|[^{WHITE}].*[^{WHITE}])$"
 
 
 def encode_boundaries(ends: np.ndarray) -> tuple[int, bytes, bytes, bytes]:
@@ -95,6 +97,63 @@ def _ragged(values: np.ndarray, start: np.ndarray, sizes: np.ndarray) -> np.ndar
     return values[np.repeat(start - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+class _Pieces:
+    """Token ids of text pieces.  Each piece is encoded once and its ids are kept for later batches and tasks."""
+
+    def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.kind = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
+        # A byte-level token has one character for each byte of text.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.forget()
+
+    def forget(self) -> None:
+        """The ids of known[i] are flat[start[i] : start[i] + size[i]]."""
+        self.known, self.flat = pa.array([], pa.large_string()), np.zeros(0, self.kind)
+        self.start = self.size = np.zeros(0, np.int64)
+
+    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [np.array(e.ids, self.kind) for at in range(0, len(pieces), JOINED_PIECES)
+                 for e in self.tokenizer.encode_batch_fast(pieces[at : at + JOINED_PIECES].to_pylist(), add_special_tokens=False)]
+        return np.concatenate([self.flat[:0], *found]), np.array([len(ids) for ids in found], np.int64)
+
+    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode pieces as one text, which the tokenizer splits between them, and find their ends by the tokens' bytes."""
+        data, offsets = text_buffer(pieces)
+        cuts = [*offsets[:-1:JOINED_PIECES], offsets[-1]]
+        found = [np.array(self.tokenizer.encode_batch_fast([data[a:b].tobytes().decode()], add_special_tokens=False)[0].ids, self.kind)
+                 for a, b in zip(cuts, cuts[1:])]
+        ids = np.concatenate([self.flat[:0], *found])
+        return ids, np.diff(np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets, side="right"))
+
+    def places(self, pieces: pa.Array) -> np.ndarray:
+        """Where the ids of `pieces` stand in `start` and `size`."""
+        if self.known.nbytes > KNOWN_BYTES:
+            self.forget()
+        place = pc.fill_null(pc.index_in(pieces, value_set=self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        joined = pc.match_substring_regex(pieces.take(pa.array(new)), SPACED_WORD).to_numpy(zero_copy_only=False)
+        for which, encode in ((new[joined], self._encode_joined), (new[~joined], self._encode_each)):
+            added = pieces.take(pa.array(which))
+            ids, sizes = encode(added)
+            place[which] = len(self.known) + np.arange(len(which))
+            self.start = np.concatenate((self.start, len(self.flat) + np.cumsum(sizes) - sizes))
+            self.flat, self.size = np.concatenate((self.flat, ids)), np.concatenate((self.size, sizes))
+            self.known = pa.concat_arrays([self.known, added])
+        return place
+
+
+@lru_cache(maxsize=1)
+def _pieces(tokenizer_json: str) -> _Pieces:
+    return _Pieces(tokenizer_json)
+
+
 def _encode(tokenizer_json: str):
     """Arrow function: ordered (doc_id, text) rows to token blocks.
 
@@ -103,34 +162,10 @@ def _encode(tokenizer_json: str):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        id_bytes = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
-        kind = np.dtype(f"<u{id_bytes}")
-        code = "H" if id_bytes == 2 else "I"
-        # The ids of known pieces are flat[start : start + size], in the order of `known`.
-        known, flat = pa.array([], pa.large_string()), np.zeros(0, kind)
-        start = size = np.zeros(0, np.int64)
+        pieces_ids = _pieces(tokenizer_json)
+        kind = pieces_ids.kind
         empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
 
-        def learn(pieces: pa.Array) -> None:
-            nonlocal known, flat, start, size
-            if len(known) > KNOWN_PIECES:
-                known, flat, start, size = known[:0], flat[:0], start[:0], size[:0]
-            new = pieces.filter(pc.invert(pc.is_in(pieces, value_set=known)))
-            found = array(code)
-            sizes = np.empty(len(new), np.int64)
-            for at in range(0, len(new), 4096):
-                ids = [e.ids for e in tokenizer.encode_batch_fast(new[at : at + 4096].to_pylist(), add_special_tokens=False)]
-                sizes[at : at + len(ids)] = [len(i) for i in ids]
-                found.extend(chain.from_iterable(ids))
-            start = np.concatenate((start, len(flat) + np.cumsum(sizes) - sizes))
-            flat, size = np.concatenate((flat, np.frombuffer(found, kind))), np.concatenate((size, sizes))
-            known = pa.concat_arrays([known, new])
-
         def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             """Ids of all texts with their end ids, and each text's number of ids."""
             joined = pc.match_substring_regex(texts, JOINED_SPACE)
@@ -142,19 +177,13 @@ def _encode(tokenizer_json: str):
             heads = pc.if_else(joined, texts, inner.take(pa.array(which[first])))
             which[first] = len(inner) + np.arange(len(texts))
             every = pa.concat_arrays([pc.binary_join_element_wise(empty, inner, space), heads])
-            # Marks after a letter are tokens of their own, so a word is encoded once for all its endings.
-            cut = pc.extract_regex(every, ENDING)
-            stems = pc.if_else(pc.is_valid(cut), pc.struct_field(cut, "stem"), every)
-            marks = pc.if_else(pc.is_valid(cut), pc.struct_field(cut, "marks"), "")
-            units = pa.concat_arrays([stems, marks]).dictionary_encode()
-            learn(units.dictionary)
-            place = pc.index_in(units.dictionary, value_set=known).to_numpy()[units.indices.to_numpy()].reshape(2, -1)
-            order = place[:, which].T.ravel()
-            counts = np.add.reduceat(size[order], 2 * first) + 1
+            order = pieces_ids.places(every)[which]
+            sizes = pieces_ids.size[order]
+            counts = np.add.reduceat(sizes, first) + 1
             out = np.full(counts.sum(), END_ID, kind)
             inside = np.ones(len(out), bool)
             inside[np.cumsum(counts) - 1] = False
-            out[inside] = _ragged(flat, start[order], size[order])
+            out[inside] = _ragged(pieces_ids.flat, pieces_ids.start[order], sizes)
             return out, counts
 
         part = TaskContext.get().partitionId()
@@ -163,7 +192,7 @@ def _encode(tokenizer_json: str):
             bits, low, high, samples = encode_boundaries(np.cumsum(counts))
             doc_ids = pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([id_bytes], pa.int32()), pa.array([ids.tobytes()], pa.binary()),
+                [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([kind.itemsize], pa.int32()), pa.array([ids.tobytes()], pa.binary()),
                  doc_ids, pa.array([len(ids)], pa.int64()), pa.array([bits], pa.int32()), pa.array([low], pa.binary()),
                  pa.array([high], pa.binary()), pa.array([samples], pa.binary())],
                 [f.split()[0] for f in BLOCK_SCHEMA.split(", ")])
