@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import hash_words, shingles, slices, text_buffer, word_spans
+from kestrel.llm.texts import hash_words, map_texts, shingles, slices, text_buffer, word_spans
 from kestrel.sources.tables import read_table
 
 BLOCK_WORDS = 2_000_000
@@ -110,7 +110,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, width: int = 5
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
         if own:
             sets = [(r.item_id, r.width, np.sort(np.array(r.members, np.int64).view(np.uint64))) for r in own]
-            found = found.unionByName(texts.mapInArrow(_search(sets, share), schema))
+            found = found.unionByName(map_texts(texts, _search(sets, share), schema))
     return found
 
 

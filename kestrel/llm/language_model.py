@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import hash_words, slices, text_buffer, word_spans
+from kestrel.llm.texts import hash_words, map_texts, slices, text_buffer, word_spans
 from kestrel.sources.tables import read_table
 
 #: Character classes: end of text, end of word, a-z, full stop, comma, other ASCII, other bytes.
@@ -207,7 +207,7 @@ def text_probabilities(docs: DataFrame) -> DataFrame:
     Without training rows every word is unknown.  Other columns are not read.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce("held_out", F.lit(True)).alias("held_out"))
-    counted = rows.where("NOT held_out").select("text").mapInArrow(_count_spellings, "code long, count long").groupBy("code").agg(F.sum("count").alias("count")).toPandas()
+    counted = map_texts(rows.where("NOT held_out").select("text"), _count_spellings, "code long, count long").groupBy("code").agg(F.sum("count").alias("count")).toPandas()
     counts = np.zeros(CLASSES**4 + 256)
     counts[counted["code"].to_numpy(np.int64)] = counted["count"]
     spelling = spelling_model(counts[: CLASSES**4].reshape((CLASSES,) * 4))
@@ -218,7 +218,7 @@ def text_probabilities(docs: DataFrame) -> DataFrame:
     letters = np.log10(seen / np.bincount(member, seen, CLASSES)[member])
     letters[97:123] = letters[[44, 46]] = 0
 
-    blocks = rows.mapInArrow(_blocks(spelling.astype(np.float32), letters), BLOCK_SCHEMA).checkpoint()
+    blocks = map_texts(rows, _blocks(spelling.astype(np.float32), letters), BLOCK_SCHEMA).checkpoint()
     asked = blocks.select("block", F.explode("words").alias("word")).select("block", "word.*")
     vocabulary = asked.groupBy("word").agg(F.sum("trained").alias("trained"), F.max("spelled").alias("spelled")).checkpoint()
     n, distinct = vocabulary.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count(F.when(F.col("trained") > 0, 1))).first()

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.texts import mix, slices, text_shingles
+from kestrel.llm.texts import map_texts, mix, slices, text_shingles
 from kestrel.sources.tables import read_table
 
 POSITIONS = 64
@@ -179,8 +179,8 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     columns of `docs` are not read.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = rows.mapInArrow(
-        _signatures(width), "doc_id long, n_shingles long, print_a long, print_b long, signature binary"
+    signed = map_texts(
+        rows, _signatures(width), "doc_id long, n_shingles long, print_a long, print_b long, signature binary"
     ).checkpoint()
     prints = ["n_shingles", "print_a", "print_b"]
     nodes = (
@@ -210,7 +210,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
 
     # All links lie within these groups; confirm them there on the full sets.
     sets = (
-        rows.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").mapInArrow(_sets(width), "node long, members binary")
+        map_texts(rows.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), _sets(width), "node long, members binary")
         .groupBy("node").agg(F.min("members").alias("members"))
     )
     full = groups.join(signatures, "node").join(sets, "node").withColumn("label", F.col("node"))

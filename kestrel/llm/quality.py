@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import hash_words, slices, text_buffer, word_spans
+from kestrel.llm.texts import hash_words, map_texts, slices, text_buffer, word_spans
 from kestrel.sources.tables import read_table
 
 #: Labelled documents per class that the classifier is fitted on; its vectors then take at most 1 MB.
@@ -63,11 +63,15 @@ def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> tuple[np.ndar
     sample = classes[0].unionByName(classes[1]).select("text", "label").toArrow()
     if not sample.num_rows:
         return np.zeros(SHAPES * SHAPES + 2, np.float32), np.zeros((SHAPES * SHAPES + 2, 1), np.float32), np.zeros((1, 1), np.float32), np.array([0.5])
-    terms = np.concatenate([_terms(part.column("text")) for part in slices(sample.to_batches())])
-    mean = terms.mean(axis=0)
+    centred = np.empty((sample.num_rows, SHAPES * SHAPES + 2), np.float32)
+    at = 0
+    for part in slices(sample.to_batches(BLOCK)):
+        centred[at : at + part.num_rows] = _terms(part.column("text"))
+        at += part.num_rows
+    mean = centred.mean(axis=0)
+    centred -= mean
     # The leading right singular vectors, by power iteration from a fixed start.
-    centred = terms - mean
-    basis = np.random.default_rng(0).standard_normal((terms.shape[1], min(DIMENSIONS, len(terms)))).astype(np.float32)
+    basis = np.random.default_rng(0).standard_normal((centred.shape[1], min(DIMENSIONS, len(centred)))).astype(np.float32)
     for _ in range(6):
         basis, _ = np.linalg.qr(centred.T @ (centred @ basis))
     return mean, basis, _unit(centred @ basis), sample.column("label").to_numpy().astype(np.float64)
@@ -78,7 +82,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _vote(model: tuple[np.ndarray, ...]):
-    """Arrow function: texts to scores."""
+    """Arrow function: replaces the column text by the texts' scores."""
     mean, basis, known, labels = model
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,20 +95,20 @@ def _vote(model: tuple[np.ndarray, ...]):
                 near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
                 weight = np.maximum(np.take_along_axis(cosine, near, axis=1), 0).astype(np.float64) ** 4 + 1e-6
                 score[at : at + BLOCK] = (weight * labels[near]).sum(axis=1) / weight.sum(axis=1)
-            yield batch.append_column("score", pa.array(score))
+            yield batch.drop_columns("text").append_column("score", pa.array(score))
 
     return run
 
 
 def quality_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """`docs` (doc_id, text) with a score from 0 to 1, higher where label 1 is likelier.
+    """Each doc_id of `docs` (doc_id, text) with a score from 0 to 1, higher where label 1 is likelier.
 
     `labelled` has doc_id, text and label.  Null and blank texts get the score of their nearest neighbours like others.
     Labels other than 0 and 1 are not used; without any labelled row all scores are 0.5.
     """
     model = fit(labelled)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(_vote(model), "doc_id long, text string, score double")
+    return map_texts(rows, _vote(model), "doc_id long, score double")
 
 
 def training_rows(documents: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
@@ -132,5 +136,5 @@ def drop_low_quality(docs: DataFrame, documents: DataFrame, labels: DataFrame, l
     model = fit(training_rows(documents, labels, "quality", 5, 0))
     schema = docs.schema.simpleString()
     whole = docs.select(F.struct(*docs.columns).alias("whole"), F.col("text").cast("string").alias("text"))
-    scored = whole.mapInArrow(_vote(model), f"whole {schema}, text string, score double")
+    scored = map_texts(whole, _vote(model), f"whole {schema}, score double")
     return scored.where(F.col("score") >= least).select("whole.*")

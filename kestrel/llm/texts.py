@@ -11,8 +11,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -25,6 +27,17 @@ def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
+def map_texts(rows: DataFrame, function, schema: str) -> DataFrame:
+    """`rows.mapInArrow`, with batches bounded by their bytes; by default Spark only bounds their rows, however long.
+
+    The bound is a setting of the session and stays; a session that has one keeps its own.
+    """
+    session = rows.sparkSession
+    if session.conf.get(BATCH_LIMIT, None) is None:
+        session.conf.set(BATCH_LIMIT, "8m")
+    return rows.mapInArrow(function, schema)
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and the n + 1 offsets of its texts; a null is an empty text."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import slices, text_buffer
+from kestrel.llm.texts import map_texts, slices, text_buffer
 from kestrel.session import shared_root
 from kestrel.sources.tables import read_table
 
@@ -214,7 +214,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, order: li
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        *[(F.col(c) if isinstance(c, str) else c).alias(k) for c, k in zip(order, keys)])
     placed = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
-    blocks = placed.mapInArrow(_encode(tokenizer_json), BLOCK_SCHEMA)
+    blocks = map_texts(placed, _encode(tokenizer_json), BLOCK_SCHEMA)
     blocks.write.option("compression", "zstd").parquet(path)
 
 
