@@ -10,21 +10,26 @@ linked across documents, and different values stay different.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.sources.tables import read_table
 
+LOCAL_PHONE = r"\(?[2-9]\d{2}\)?[ .-][2-9]\d{2}[ .-]\d{4}(?!\w)"
 #: Java patterns of what is replaced, tried in this order at each place of a text.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
     "secret": r"\b(?:password|passwd|secret|token|api_key)(?: ?[=:] ?)\"?[A-Za-z0-9_/+-]{6,256}",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\w)|(?<![\w(])\(?[2-9]\d{2}\)?[ .-][2-9]\d{2}[ .-]\d{4}(?!\w)",
+    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\w)|(?<![\w(])" + LOCAL_PHONE,
     "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",
     "address": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\w)",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "card": rf"(?<![\w-])\d(?:(?: (?!{LOCAL_PHONE})|-)?\d){{12,18}}(?![\w-])(?:[ -]\d{{4,6}}(?![\w-])){{0,99}}",
 }
+#: How card numbers are mostly written.
+USUAL_CARD = r"^(?:[2-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}|3\d{3}([ -]?)\d{6}\2\d{4,5})$"
 ANY = "|".join(PATTERNS.values())
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -37,9 +42,13 @@ def _is(kind: str, value: Column) -> Column:
     return value.rlike(f"^(?:{PATTERNS[kind]})$")
 
 
+def _is_card(value: Column) -> Column:
+    digits = F.regexp_replace(value, r"\D", "")
+    return F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
+
+
 def _kind(value: Column) -> Column:
     """The validated kind of a match, or null where its rule does not hold."""
-    digits = F.regexp_replace(value, r"\D", "")
     octets = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
     days = F.datediff(F.to_date(F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))), F.expr(FIRST_DAY))
     return (
@@ -47,10 +56,52 @@ def _kind(value: Column) -> Column:
         .when(_is("date", value), F.when(days.between(0, DATE_SIDE**2 - 1), "date"))
         .when(_is("address", value), F.when(F.forall(octets, lambda x: x < 256), "address"))
         .when(_is("phone", value), "phone")
-        .when(_is("card", value) & F.call_function("luhn_check", digits), "card")
+        .when(_is("card", value) & _is_card(value), "card")
     )
 
 
+def _bound(value: Column, function: Callable[[Column], Column]) -> Column:
+    """function(value), with the value computed once however often the function reads it."""
+    return F.get(F.transform(F.array(value), function), F.lit(0))
+
+
+def _pieces(value: Column) -> Column:
+    """A match cut into values and what stands beside them.
+
+    Short numbers may stand beside a card number, so its run of digits is searched for the parts between separators that
+    pass the check: first those written as cards mostly are, then the longest.
+    """
+
+    def runs(groups: Column) -> Column:
+        def run(first: Column, last: Column) -> Column:
+            written = F.regexp_replace(F.array_join(F.slice(groups, first + 1, last - first + 1), ""), "[ -]$", "")
+            return F.struct((~written.rlike(USUAL_CARD)).alias("unusual"), (-F.length(written)).alias("size"), first.alias("first"), last.alias("last"), written.alias("value"))
+
+        ends = F.sequence(F.lit(0), F.size(groups) - 1)
+        every = F.flatten(F.transform(ends, lambda a: F.transform(F.sequence(a, F.least(a + 18, F.size(groups) - 1)), lambda b: run(a, b))))
+        return F.array_sort(F.filter(every, lambda r: _is_card(r["value"])))
+
+    def chosen(found: Column) -> Column:
+        def add(taken: Column, r: Column) -> Column:
+            return F.when(F.exists(taken, lambda t: (t["first"] <= r["last"]) & (r["first"] <= t["last"])), taken).otherwise(F.array_append(taken, r))
+
+        return F.aggregate(found, F.filter(found, lambda r: F.lit(False)), add)
+
+    def cut(groups: Column, taken: Column) -> Column:
+        def piece(group: Column, at: Column) -> Column:
+            run = F.get(F.filter(taken, lambda t: at.between(t["first"], t["last"])), F.lit(0))
+            return (
+                F.when(run.isNull(), F.array(group))
+                .otherwise(F.concat(F.when(at == run["first"], F.array(run["value"])).otherwise(F.array().cast("array<string>")),
+                                    F.when(at == run["last"], F.array(F.regexp_extract(group, "[ -]?$", 0))).otherwise(F.array().cast("array<string>"))))
+            )
+
+        return F.flatten(F.transform(groups, piece))
+
+    groups = F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0))
+    return F.when(_is("card", value) & (F.coalesce(_kind(value), F.lit("card")) == "card"), _bound(groups, lambda g: _bound(chosen(runs(g)), lambda t: cut(g, t)))).otherwise(F.array(value))
+
+
 def _fixed(value: Column, kind: Column) -> Column:
     """How many characters at the start and the end of a value stay as they are: (head, tail)."""
     named = F.length(F.regexp_extract(value, r"^\w+(?: ?[=:] ?)\"?", 0))
@@ -142,18 +193,21 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     values = F.when(F.col("text").rlike("[0-9@]|passw|secret|token|api_key"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    # The texts between the matches are items without a kind.
+    found = rows.withColumn("values", values)
+    between = F.transform(F.split("text", ANY, -1), lambda b: F.struct(b.alias("value"), F.lit(None).cast("string").alias("kind")))
+    pieces = F.transform("values", lambda v: F.transform(_pieces(v), lambda p: F.struct(p.alias("value"), _kind(p).alias("kind"))))
+    kinds = F.flatten(F.zip_with(between, pieces, lambda b, p: F.when(p.isNull(), F.array(b)).otherwise(F.concat(F.array(b), p))))
     # One step after another, each reading the one before it once, keeps the expression small.
-    kinds = F.transform(values, lambda v: F.struct(v.alias("value"), _kind(v).alias("kind")))
     bounds = F.transform(kinds, lambda x: F.struct(x["value"], x["kind"], _fixed(x["value"], x["kind"]).alias("fixed")))
     parts = F.transform(bounds, lambda x: F.struct(x["value"], x["kind"], x["fixed"], F.when(x["kind"].isNotNull(), _parts(x)).alias("parts")))
-    moved = F.transform(parts, lambda x: F.struct(x["value"], x["kind"], x["fixed"], _permuted(x["parts"], x["kind"], key).alias("numbers")))
-    found = rows.withColumn("items", F.transform(moved, lambda x: F.struct(_written(x).alias("written"), x["kind"].isNotNull().alias("done"))))
-    between = F.split("text", ANY, -1)
-    written = F.concat(F.transform("items", lambda x: x["written"]), F.array(F.lit("")))
-    text = F.array_join(F.zip_with(between, written, lambda a, b: F.concat(a, b)), "")
+    moved = F.transform(parts, lambda x: F.struct(x["value"], x["kind"], x["fixed"], F.when(x["kind"].isNotNull(), _permuted(x["parts"], x["kind"], key)).alias("numbers")))
+    written = F.transform(moved, lambda x: F.struct(_written(x).alias("written"), x["kind"].isNotNull().alias("done")))
+    found = found.withColumn("items", F.when(F.size("values") > 0, written))
+    text = F.array_join(F.transform("items", lambda x: x["written"]), "")
     return found.select(
-        "doc_id", F.when(F.size("items") > 0, text).otherwise(F.col("text")).alias("text"),
-        F.coalesce(F.size(F.filter("items", lambda x: x["done"])), F.lit(0)).alias("replaced"))
+        "doc_id", F.when(F.size("values") > 0, text).otherwise(F.col("text")).alias("text"),
+        F.when(F.size("values") > 0, F.size(F.filter("items", lambda x: x["done"]))).otherwise(0).alias("replaced"))
 
 
 def run_pseudonymize(spark: SparkSession, root: str) -> DataFrame:
