@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from kestrel.sources.tables import read_table
 
 LOCAL_PHONE = r"\(?[2-9]\d{2}\)?[ .-][2-9]\d{2}[ .-]\d{4}(?!\w)"
+#: The end of a credential's name, up to its value.
+SECRET_NAME = r"""(?i:passw(?:or)?d|secret(?:[_-]?access)?(?:[_-]?key)?|token|api[_-]?key)\\?["']?[ \t]*[=:][ \t]*"""
 #: Java patterns of what is replaced, tried in this order at each place of a text.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
-    "secret": r"\b(?:password|passwd|secret|token|api_key)(?: ?[=:] ?)\"?[A-Za-z0-9_/+-]{6,256}",
+    "secret": SECRET_NAME + r"""(?:"(?!")[^\n]*?(?<!(?<!\\)\\)"|'(?!')[^\n]*?(?<!(?<!\\)\\)'|["']?[^\s"']\S{5,}(?<![,.;:!?)\]}"']))""",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\w)|(?<![\w(])" + LOCAL_PHONE,
     "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",
@@ -103,12 +105,12 @@ def _pieces(value: Column) -> Column:
 
 
 def _fixed(value: Column, kind: Column) -> Column:
-    """How many characters at the start and the end of a value stay as they are: (head, tail)."""
-    named = F.length(F.regexp_extract(value, r"^\w+(?: ?[=:] ?)\"?", 0))
+    """The part of a value that changes: (head, stop).  Characters before head and from stop on stay as they are."""
+    named = F.length(F.regexp_extract(value, "^" + SECRET_NAME, 0))
     country = F.length(F.regexp_extract(value, r"^\+\d{1,3}[ .(-]+", 0))
     head = F.when(kind == "secret", named).when(kind == "access_key", 4).when(kind == "phone", country).otherwise(0)
     tail = F.when(kind == "email", F.length(value) - F.instr(value, "@") + 1).when(kind == "card", 1).otherwise(0)
-    return F.struct(head.alias("head"), tail.alias("tail"))
+    return F.struct(head.alias("head"), (F.length(value) - tail).alias("stop"))
 
 
 def _parts(item: Column) -> Column:
@@ -119,7 +121,7 @@ def _parts(item: Column) -> Column:
         return F.struct(number.cast("long").alias("number"), radix.cast("long").alias("radix"))
 
     def letter(char: Column, at: Column) -> Column:
-        free = (at >= item["fixed"]["head"]) & (at < F.length(item["value"]) - item["fixed"]["tail"])
+        free = (at >= item["fixed"]["head"]) & (at < item["fixed"]["stop"])
         return (
             F.when(~free, part(0, 1)).when(char.between("0", "9"), part(F.ascii(char) - 48, 10))
             .when(char.between("a", "z"), part(F.ascii(char) - 97, 26)).when(char.between("A", "Z"), part(F.ascii(char) - 65, 26))
@@ -140,14 +142,14 @@ def _permuted(parts: Column, kind: Column, key: str) -> Column:
     halves = F.struct(F.slice(parts, F.lit(1), half).alias("left"), F.slice(parts, half + 1, F.size(parts) - half).alias("right"))
 
     def added(side: Column, other: Column, turn: Column) -> Column:
-        seen = F.array_join(F.transform(other, lambda x: x["number"].cast("string")), ",")
+        seen = F.sha2(F.array_join(F.transform(other, lambda x: x["number"].cast("string")), ","), 256)
 
-        def moved(x: Column, at: Column) -> Column:
+        def moved(x: Column, at: Column, seen: Column) -> Column:
             digest = F.sha2(F.concat_ws(":", F.lit(key), kind, turn.cast("string"), at.cast("string"), seen), 256)
             step = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
             return F.struct(((x["number"] + step % x["radix"]) % x["radix"]).alias("number"), x["radix"].alias("radix"))
 
-        return F.transform(side, moved)
+        return _bound(seen, lambda s: F.transform(side, lambda x, at: moved(x, at, s)))
 
     def turned(state: Column, turn: Column) -> Column:
         even = turn % 2 == 0
@@ -163,7 +165,7 @@ def _written(item: Column) -> Column:
     numbers = item["numbers"]
 
     def letter(char: Column, at: Column) -> Column:
-        free = (at >= item["fixed"]["head"]) & (at < F.length(item["value"]) - item["fixed"]["tail"])
+        free = (at >= item["fixed"]["head"]) & (at < item["fixed"]["stop"])
         code = F.get(numbers, at).cast("int") + 1
         return (
             F.when(~free, char).when(char.between("0", "9"), F.substring(F.lit(DIGITS), code, F.lit(1)))
@@ -192,7 +194,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     are left alone.  A null text stays null, with 0 values.  Repeated rows are rows of their own; other columns are not read.
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    values = F.when(F.col("text").rlike("[0-9@]|passw|secret|token|api_key"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    values = F.when(F.col("text").rlike("(?i)[0-9@]|passw|secret|token|api[_-]?key"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
     # The texts between the matches are items without a kind.
     found = rows.withColumn("values", values)
     between = F.transform(F.split("text", ANY, -1), lambda b: F.struct(b.alias("value"), F.lit(None).cast("string").alias("kind")))
