@@ -26,7 +26,7 @@ PATTERNS = {
     "secret": SECRET_NAME + r"""(?:"(?!")[^\n]*?(?<!(?<!\\)\\)"|'(?!')[^\n]*?(?<!(?<!\\)\\)'|["']?[^\s"']\S{5,}(?<![,.;:!?)\]}"']))""",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\w)|(?<![\w(])" + LOCAL_PHONE,
-    "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",
+    "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])|(?<![\w./-])(?:\d{1,2}\.\d{1,2}\.|\d{1,2}/\d{1,2}/)\d{4}(?![\w/-]|\.\d)",
     "address": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\w)",
     "card": rf"(?<![\w-])\d(?:(?: (?!{LOCAL_PHONE})|-)?\d){{12,18}}(?![\w-])(?:[ -]\d{{4,6}}(?![\w-])){{0,99}}",
 }
@@ -49,13 +49,31 @@ def _is_card(value: Column) -> Column:
     return F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
 
 
+def _month_first(value: Column) -> Column:
+    """Whether a dotted or slashed date can only be read with its month first."""
+    return F.lpad(F.split_part(F.translate(value, "/", "."), F.lit("."), F.lit(2)), 2, "0") > "12"
+
+
+def _day(value: Column) -> Column:
+    """Days from the first day to a date in one of the written forms, or null where there is no such date."""
+    one, two, year = (F.lpad(F.split_part(F.translate(value, "/", "."), F.lit("."), F.lit(n)), size, "0") for n, size in ((1, 2), (2, 2), (3, 4)))
+    iso = F.when(value.contains("-"), value).when(_month_first(value), F.concat_ws("-", year, one, two)).otherwise(F.concat_ws("-", year, two, one))
+    return F.datediff(F.to_date(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd"))), F.expr(FIRST_DAY))
+
+
+def _date_like(value: Column, day: Column) -> Column:
+    """A day in the form of another date: its order, its separators, and no leading zeros where that one leaves them out."""
+    dotted = F.when(_month_first(value), F.date_format(day, "MM.dd.yyyy")).otherwise(F.date_format(day, "dd.MM.yyyy"))
+    short = F.when(value.rlike(r"\b\d[./]"), F.regexp_replace(dotted, r"\b0", "")).otherwise(dotted)
+    return F.when(value.contains("-"), F.date_format(day, "yyyy-MM-dd")).when(value.contains("/"), F.translate(short, ".", "/")).otherwise(short)
+
+
 def _kind(value: Column) -> Column:
     """The validated kind of a match, or null where its rule does not hold."""
     octets = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
-    days = F.datediff(F.to_date(F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))), F.expr(FIRST_DAY))
     return (
         F.when(_is("email", value), "email").when(_is("secret", value), "secret").when(_is("access_key", value), "access_key")
-        .when(_is("date", value), F.when(days.between(0, DATE_SIDE**2 - 1), "date"))
+        .when(_is("date", value), F.when(_day(value).between(0, DATE_SIDE**2 - 1), "date"))
         .when(_is("address", value), F.when(F.forall(octets, lambda x: x < 256), "address"))
         .when(_is("phone", value), "phone")
         .when(_is("card", value) & _is_card(value), "card")
@@ -128,7 +146,7 @@ def _parts(item: Column) -> Column:
             .otherwise(part(0, 1))
         )
 
-    day = F.datediff(F.to_date(F.try_to_timestamp(item["value"], F.lit("yyyy-MM-dd"))), F.expr(FIRST_DAY))
+    day = _day(item["value"])
     return (
         F.when(item["kind"] == "date", F.array(part(F.floor(day / DATE_SIDE), DATE_SIDE), part(day % DATE_SIDE, DATE_SIDE)))
         .when(item["kind"] == "address", F.transform(F.split(item["value"], r"\."), lambda x: part(x, 256)))
@@ -179,7 +197,7 @@ def _written(item: Column) -> Column:
     check = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: d.cast("string")), lambda d: F.call_function("luhn_check", F.concat(payload, d)))
     day = F.date_add(F.expr(FIRST_DAY), (F.get(numbers, F.lit(0)) * DATE_SIDE + F.get(numbers, F.lit(1))).cast("int"))
     return (
-        F.when(item["kind"].isNull(), item["value"]).when(item["kind"] == "date", F.date_format(day, "yyyy-MM-dd"))
+        F.when(item["kind"].isNull(), item["value"]).when(item["kind"] == "date", _date_like(item["value"], day))
         .when(item["kind"] == "address", F.array_join(F.transform(numbers, lambda n: n.cast("string")), "."))
         .when(item["kind"] == "card", F.concat(body, F.get(check, F.lit(0)))).otherwise(spelled)
     )
@@ -191,7 +209,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     Returns one row per row of `docs`: doc_id, text, replaced (how many values).  All other characters of a text stay.
     What stays of a value: the domain of an e-mail address, the country code of a phone number, the name of a
     credential.  Numbers that fail their check (card numbers by check digit, addresses and dates by range)
-    are left alone.  A null text stays null, with 0 values.  Repeated rows are rows of their own; other columns are not read.
+    are left alone.  Dotted and slashed dates are read with the day first, unless only the month can be.  A null text stays null, with 0 values.  Repeated rows are rows of their own; other columns are not read.
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     values = F.when(F.col("text").rlike("(?i)[0-9@]|passw|secret|token|api[_-]?key"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
