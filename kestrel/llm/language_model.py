@@ -1,6 +1,7 @@
 """Text probabilities under a hierarchical Pitman-Yor language model.
 
-Words are customers in a restaurant whose dishes are words.  A new table orders its
+Words are customers in restaurants whose dishes are words, one restaurant for each
+previous word.  Their new tables are customers of one restaurant of words without context, and a new table there orders its
 dish from a spelling model, which gives every possible word a probability; what it leaves
 for words outside the training texts is the probability of an unknown word.
 The spelling model is itself a hierarchy of restaurants: one for each context of three
@@ -9,12 +10,13 @@ on, so that contexts with the same ending share a parent.
 
 Seating is sampled by Gibbs sweeps: given the number of tables in each restaurant and its
 parent's predictions, the tables of all dishes are drawn in parallel; after a burn-in the
-predictive probabilities are averaged over the samples.
+predictive probabilities are averaged over the samples.  In the restaurants of previous words, which are
+as many as the words, each dish has its expected number of tables, given the word frequencies.
 
 The corpus is read once for the spelling counts, whose number is bounded by the character
 classes, and once more into blocks of texts, each with the list of its own words.  The
 word counts grow with the corpus and never leave the executors: blocks ask for the
-words that they hold.
+words that they hold.  So it is with pairs of words, which travel as packed hashes, once for each block that holds them.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import hash_words, map_texts, slices, text_buffer, word_spans
+from kestrel.llm.texts import hash_words, map_texts, mix, slices, text_buffer, word_spans
 from kestrel.sources.tables import read_table
 
 #: Character classes: end of text, end of word, a-z, full stop, comma, other ASCII, other bytes.
@@ -36,15 +38,18 @@ CLASSES = 32
 END_OF_TEXT, END_OF_WORD = 0, 1
 DISCOUNT, STRENGTH = 0.6, 5.0
 WORD_DISCOUNT, WORD_STRENGTH = 0.7, 50.0
+CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.75, 2.0
+#: The pairs of words are counted in so many parts.
+PAIR_PARTS = 512
 SWEEPS, BURN_IN, SAMPLES = 12, 6, 4
 BLOCK_BYTES = 6 << 20
 END_TOKEN = 0
 
 
-def seat(rng: np.random.Generator, customers: np.ndarray, mass: np.ndarray, discount: float) -> np.ndarray:
+def seat(rng: np.random.Generator | None, customers: np.ndarray, mass: np.ndarray, discount: float) -> np.ndarray:
     """Draw how many tables serve each dish, given its customers and the weight of a new table.
 
-    Customers come in one after another, and in groups of a sixteenth of those seated once there are many.
+    Without `rng` it is the expected number.  Customers come in one after another, and in groups of a sixteenth of those seated once there are many.
     """
     tables = (customers > 0).astype(np.float64)
     seated = tables.copy()
@@ -52,7 +57,7 @@ def seat(rng: np.random.Generator, customers: np.ndarray, mass: np.ndarray, disc
     while len(at):
         group = np.minimum(np.maximum(seated[at] // 16, 1), customers[at] - seated[at])
         chance = mass[at] / (mass[at] + np.maximum(seated[at] - discount * tables[at], 1e-12))
-        tables[at] += rng.binomial(group.astype(np.int64), chance)
+        tables[at] += rng.binomial(group.astype(np.int64), chance) if rng else group * chance
         seated[at] += group
         at = at[seated[at] < customers[at]]
     return tables
@@ -179,17 +184,89 @@ def _tables(mass: float):
     return mean_tables
 
 
-def _score(words: pa.Table, blocks: pa.Table) -> pa.Table:
-    """Sum the words' log probabilities over each text of a block."""
+def _pairs(row: dict, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The block's distinct pairs of a word and the one before it, in the order of their hashes.
+
+    Returns hashes, places of the words before, places of the words, counts in training texts, and each token's pair.
+    The first word of a text comes after the end token.
+    """
+    sizes = np.array(row["sizes"])
+    tokens = np.frombuffer(pa.decompress(row["tokens"], 4 * int(sizes.sum()), "zstd", asbytes=True), np.int32)
+    before = np.concatenate((tokens[-1:], tokens[:-1]))
+    keys, at, pair = np.unique(mix(mix(words, 5)[before] + words[tokens]), return_index=True, return_inverse=True)
+    trained = np.bincount(pair[np.repeat(~np.array(row["held_out"], bool), sizes)], minlength=len(keys))
+    return keys, before[at], tokens[at], trained, pair
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.astype(np.int64).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.int64)
+
+
+def _hashes(words: pa.ListScalar) -> np.ndarray:
+    """The hashes of a block's words by place."""
+    return words.values.field("word").to_numpy().view(np.uint64)
+
+
+def _ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's pairs, by the part that counts them."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {c: batch.column(c)[i].as_py() for c in ("sizes", "tokens", "held_out")}
+            keys, _, _, trained, _ = _pairs(row, _hashes(batch.column("words")[i]))
+            cuts = np.searchsorted(keys, np.arange(1, PAIR_PARTS, dtype=np.uint64) * np.uint64((1 << 64) // PAIR_PARTS))
+            spans = [(n, a, b) for n, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(keys)])) if b > a]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([n for n, _, _ in spans], pa.int32()), pa.array([batch.column("block")[i].as_py()] * len(spans), pa.int64()),
+                 pa.array([keys[a:b].tobytes() for _, a, b in spans], pa.binary()), pa.array([_packed(trained[a:b]) for _, a, b in spans], pa.binary())],
+                ["part", "block", "pairs", "trained"])
+
+
+def _count_pairs(asked: pa.Table) -> pa.Table:
+    """The counts of one part's pairs over all blocks, for each block in the order in which it asked."""
+    keys = [np.frombuffer(k, np.uint64) for k in asked.column("pairs").to_pylist()]
+    trained = np.concatenate([_unpacked(c, len(k)) for c, k in zip(asked.column("trained").to_pylist(), keys)])
+    _, pair = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(pair, trained)[pair]
+    ends = np.cumsum([len(k) for k in keys])
+    return pa.table({"block": asked.column("block"), "part": asked.column("part"), "size": pa.array([len(k) for k in keys], pa.int32()),
+                     "total": pa.array([_packed(total[e - len(k) : e]) for k, e in zip(keys, ends)], pa.binary())})
+
+
+def _seated(words: pa.Table, blocks: pa.Table, names: tuple[str, ...]):
+    """A block's row, the asked values of its words by place, its pairs, their counts over all blocks and their expected tables."""
     place = words.column("place").to_numpy()
-    values = np.zeros((3, len(place)))
-    for row, name in enumerate(("known", "base", "log_probability")):
-        values[row, place] = words.column(name).to_numpy()
-    row = blocks.to_pylist()[0]
+    values = {}
+    for name in names:
+        values[name] = np.zeros(len(place))
+        values[name][place] = words.column(name).to_numpy()
+    row = blocks.drop_columns(["words"]).to_pylist()[0]
+    pairs = _pairs(row, _hashes(blocks.column("words")[0]))
+    total = np.concatenate([_unpacked(c["total"], c["size"]) for c in row["counts"]]).astype(np.float64)
+    tables = values["trained"] ** CONTEXT_DISCOUNT
+    mass = (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * tables[pairs[1]]) * 10 ** values["base"][pairs[2]]
+    return row, values, pairs, total, seat(None, total, mass, CONTEXT_DISCOUNT)
+
+
+def _open_tables(words: pa.Table, blocks: pa.Table) -> pa.Table:
+    """A block's share in the tables that serve each word, and in those of the restaurant after each word."""
+    _, _, (_, before, place, trained, _), total, tables = _seated(words, blocks, ("trained", "base"))
+    share = tables * trained / np.maximum(total, 1)
+    hashes = _hashes(blocks.column("words")[0])
+    return pa.table({"word": pa.array(hashes.view(np.int64)), "served": pa.array(np.bincount(place, share, len(hashes))),
+                     "opened": pa.array(np.bincount(before, share, len(hashes)))})
+
+
+def _score(words: pa.Table, blocks: pa.Table) -> pa.Table:
+    """Sum the words' log probabilities, each given the word before it, over each text of a block."""
+    row, values, (_, before, place, _, pair), total, tables = _seated(words, blocks, ("trained", "base", "known", "opened", "likely"))
+    new = (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * values["opened"][before]) * values["likely"][place]
+    score = np.log10((np.maximum(total - CONTEXT_DISCOUNT * tables, 0) + new) / (CONTEXT_STRENGTH + values["trained"][before]))
     sizes = np.array(row["sizes"])
-    size = int(sizes.sum())
-    tokens = np.frombuffer(pa.decompress(row["tokens"], 4 * size, "zstd", asbytes=True), np.int32)
-    sums = np.add.reduceat(values[:, tokens], np.cumsum(sizes) - sizes, axis=1)
+    sums = np.add.reduceat(np.stack([values["known"][place], values["base"][place], score])[:, pair], np.cumsum(sizes) - sizes, axis=1)
     return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"]), "n_tokens": pa.array(sizes),
                      "n_known": pa.array(sums[0].round().astype(np.int64)), "base_score": pa.array(sums[1]), "score": pa.array(sums[2])})
 
@@ -222,24 +299,41 @@ def text_probabilities(docs: DataFrame) -> DataFrame:
     asked = blocks.select("block", F.explode("words").alias("word")).select("block", "word.*")
     vocabulary = asked.groupBy("word").agg(F.sum("trained").alias("trained"), F.max("spelled").alias("spelled")).checkpoint()
     n, distinct = vocabulary.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count(F.when(F.col("trained") > 0, 1))).first()
+    base = F.log10((F.col("trained") + 0.5) / F.lit(n + 0.5 * (distinct + 1)))
+    counts = (
+        blocks.mapInArrow(_ask_pairs, "part int, block long, pairs binary, trained binary")
+        .groupBy("part").applyInArrow(_count_pairs, "block long, part int, size int, total binary")
+        .groupBy(F.col("block").alias("own")).agg(F.array_sort(F.collect_list(F.struct("part", "size", "total"))).alias("counts")).checkpoint()
+    )
+    texts = blocks.withColumnRenamed("block", "own").join(counts, "own")
+
+    def answered(values: DataFrame, function, schema: str) -> DataFrame:
+        """Apply a function to each block and the values of its words."""
+        answers = asked.select("block", "place", "word").join(values, "word").drop("word")
+        return answers.groupBy("block").cogroup(texts.groupBy("own")).applyInArrow(function, schema)
+
+    opened = (
+        answered(vocabulary.select("word", "trained", base.alias("base")), _open_tables, "word long, served double, opened double")
+        .groupBy("word").agg(F.sum("served").alias("served"), F.sum("opened").alias("opened"))
+    )
+    # The tables of the restaurants after each word are the customers of the restaurant without context.
+    customers = F.when(F.col("trained") > 0, F.greatest(F.round("served"), F.lit(1.0))).otherwise(0.0)
+    vocabulary = vocabulary.join(opened, "word").withColumn("customers", customers).checkpoint()
+    seats = vocabulary.agg(F.sum("customers")).first()[0] or 0.0
     tables = float(distinct)
     for _ in range(2):
-        drawn = vocabulary.where("trained > 0").select(_tables(WORD_STRENGTH + WORD_DISCOUNT * tables)("trained", "spelled").alias("tables"))
+        drawn = vocabulary.where("trained > 0").select(_tables(WORD_STRENGTH + WORD_DISCOUNT * tables)("customers", "spelled").alias("tables"))
         tables = drawn.agg(F.sum("tables")).first()[0] or 0.0
     mass = WORD_STRENGTH + WORD_DISCOUNT * tables
-    seated = F.col("trained") - WORD_DISCOUNT * _tables(mass)("trained", "spelled")
+    seated = F.col("customers") - WORD_DISCOUNT * _tables(mass)("customers", "spelled")
     # What new tables hold for words outside the training texts, all of which are one event.
     spelled_known = vocabulary.where("trained > 0").agg(F.sum(F.pow(F.lit(10.0), "spelled"))).first()[0] or 0.0
     likely = F.when(F.col("trained") > 0, F.greatest(seated, F.lit(0.0)) + mass * F.pow(F.lit(10.0), "spelled")).otherwise(mass * max(1 - spelled_known, 1e-9))
     scored = vocabulary.select(
-        "word", (F.col("trained") > 0).cast("double").alias("known"),
-        F.log10((F.col("trained") + 0.5) / F.lit(n + 0.5 * (distinct + 1))).alias("base"),
-        F.log10(likely / F.lit(WORD_STRENGTH + n)).alias("log_probability"))
-    answers = asked.select("block", "place", "word").join(scored, "word").select("block", "place", "known", "base", "log_probability")
-    texts = blocks.select(F.col("block").alias("own"), "doc_ids", "held_out", "sizes", "tokens")
+        "word", "trained", "opened", (F.col("trained") > 0).cast("double").alias("known"), base.alias("base"),
+        (likely / F.lit(WORD_STRENGTH + seats)).alias("likely"))
     return (
-        answers.groupBy("block").cogroup(texts.groupBy("own"))
-        .applyInArrow(_score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+        answered(scored, _score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
         .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(n)).cast("long").alias("train_tokens"), "base_score", "score")
     )
 

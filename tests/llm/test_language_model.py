@@ -47,3 +47,10 @@ def test_number_of_tables():
 def test_held_out_texts_are_likelier_than_by_word_frequencies(spark, sf_dir):
     total = run_text_probabilities(spark, sf_dir).where("held_out").groupBy().sum("score", "base_score", "n_tokens").first()
     assert total["sum(score)"] > 0.95 * total["sum(base_score)"]
+
+
+def test_order_of_words_counts(spark):
+    rows = [(i, "the cat sat on a mat", False) for i in range(30)] + [(100, "the cat sat on a mat", True), (101, "mat on the a sat cat", True)]
+    got = {r.doc_id: r for r in text_probabilities(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score)
+    assert got[100].score > got[101].score + 3
