@@ -138,7 +138,7 @@ def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["code", "count"])
 
 
-BLOCK_SCHEMA = "block long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<struct<place:int,word:long,trained:long,spelled:double>>"
+BLOCK_SCHEMA = "block long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words binary, spelled binary"
 
 
 def _blocks(spelling: np.ndarray, letters: np.ndarray):
@@ -158,16 +158,12 @@ def _blocks(spelling: np.ndarray, letters: np.ndarray):
             inside = np.ones(len(tokens), bool)
             inside[np.cumsum(sizes) - 1] = False
             tokens[inside] = which
-            held_out = batch.column("held_out").to_numpy(zero_copy_only=False)
-            trained = np.bincount(tokens[np.repeat(~held_out, sizes)], minlength=len(words) + 1)
-            listed = pa.StructArray.from_arrays(
-                [pa.array(np.arange(len(words) + 1, dtype=np.int32)), pa.array(np.append(words, np.uint64(END_TOKEN)).view(np.int64)),
-                 pa.array(trained), pa.array(np.append(spelled[at], table[TEXT_START]))], ["place", "word", "trained", "spelled"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part + number]), *[pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c)
                                               for c in (batch.column("doc_id"), batch.column("held_out"), pa.array(sizes))],
-                 pa.array([pa.compress(tokens.tobytes(), "zstd", asbytes=True)]), pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed)],
-                ["block", "doc_ids", "held_out", "sizes", "tokens", "words"])
+                 pa.array([pa.compress(tokens.tobytes(), "zstd", asbytes=True)]),
+                 pa.array([np.append(words, np.uint64(END_TOKEN)).tobytes()]), pa.array([np.append(spelled[at], table[TEXT_START]).tobytes()])],
+                ["block", "doc_ids", "held_out", "sizes", "tokens", "words", "spelled"])
 
     return run
 
@@ -184,18 +180,33 @@ def _tables(mass: float):
     return mean_tables
 
 
-def _pairs(row: dict, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The block's distinct pairs of a word and the one before it, in the order of their hashes.
+class _Pairs:
+    """The distinct pairs of a word and the one before it in a block; the first word of a text comes after the end token.
 
-    Returns hashes, places of the words before, places of the words, counts in training texts, and each token's pair.
-    The first word of a text comes after the end token.
+    `before` and `place` are the places of the two words, `trained` counts the pair in the block's training texts and `pair`
+    names each token's pair.  `keys` are the hashes of all pairs and then all words, and `order` sorts them.
     """
-    sizes = np.array(row["sizes"])
-    tokens = np.frombuffer(pa.decompress(row["tokens"], 4 * int(sizes.sum()), "zstd", asbytes=True), np.int32)
-    before = np.concatenate((tokens[-1:], tokens[:-1]))
-    keys, at, pair = np.unique(mix(mix(words, 5)[before] + words[tokens]), return_index=True, return_inverse=True)
-    trained = np.bincount(pair[np.repeat(~np.array(row["held_out"], bool), sizes)], minlength=len(keys))
-    return keys, before[at], tokens[at], trained, pair
+
+    def __init__(self, row: dict):
+        self.words = np.frombuffer(row["words"], np.uint64)
+        self.sizes = np.array(row["sizes"], np.int64)
+        tokens = np.frombuffer(pa.decompress(row["tokens"], 4 * int(self.sizes.sum()), "zstd", asbytes=True), np.int32)
+        before = np.concatenate((tokens[-1:], tokens[:-1]))
+        pairs, at, self.pair = np.unique(mix(mix(self.words, 5)[before] + self.words[tokens]), return_index=True, return_inverse=True)
+        self.before, self.place = before[at], tokens[at]
+        self.trained = np.bincount(self.pair[np.repeat(~np.array(row["held_out"], bool), self.sizes)], minlength=len(pairs))
+        self.trained_words = np.bincount(self.place, self.trained, len(self.words))
+        self.keys = np.concatenate((pairs, self.words))
+        self.order = np.argsort(self.keys, kind="stable")
+
+    def seat(self, counts: list[dict], n: int) -> None:
+        """Take the counts over all blocks, and from them the expected number of tables for each pair."""
+        total = np.empty(len(self.keys))
+        total[self.order] = np.concatenate([_unpacked(c["total"], c["size"]) for c in counts])
+        self.total, self.total_words = total[: len(self.place)], total[len(self.place) :]
+        opened = self.total_words**CONTEXT_DISCOUNT
+        mass = (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * opened[self.before]) * self.total_words[self.place] / max(n, 1)
+        self.tables = seat(None, self.total, mass, CONTEXT_DISCOUNT)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -206,23 +217,30 @@ def _unpacked(data: bytes, size: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.int64)
 
 
-def _hashes(words: pa.ListScalar) -> np.ndarray:
-    """The hashes of a block's words by place."""
-    return words.values.field("word").to_numpy().view(np.uint64)
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
 def _ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's pairs, by the part that counts them."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = {c: batch.column(c)[i].as_py() for c in ("sizes", "tokens", "held_out")}
-            keys, _, _, trained, _ = _pairs(row, _hashes(batch.column("words")[i]))
-            cuts = np.searchsorted(keys, np.arange(1, PAIR_PARTS, dtype=np.uint64) * np.uint64((1 << 64) // PAIR_PARTS))
-            spans = [(n, a, b) for n, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(keys)])) if b > a]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([n for n, _, _ in spans], pa.int32()), pa.array([batch.column("block")[i].as_py()] * len(spans), pa.int64()),
-                 pa.array([keys[a:b].tobytes() for _, a, b in spans], pa.binary()), pa.array([_packed(trained[a:b]) for _, a, b in spans], pa.binary())],
-                ["part", "block", "pairs", "trained"])
+    """Each block's pairs and words, by the part that counts them."""
+    for row in _rows(batches):
+        pairs = _Pairs(row)
+        keys, trained = pairs.keys[pairs.order], np.concatenate((pairs.trained, pairs.trained_words))[pairs.order]
+        cuts = np.searchsorted(keys, np.arange(1, PAIR_PARTS, dtype=np.uint64) * np.uint64((1 << 64) // PAIR_PARTS))
+        spans = [(n, a, b) for n, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(keys)])) if b > a]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([n for n, _, _ in spans], pa.int32()), pa.array([row["block"]] * len(spans), pa.int64()),
+             pa.array([keys[a:b].tobytes() for _, a, b in spans], pa.binary()), pa.array([_packed(trained[a:b]) for _, a, b in spans], pa.binary())],
+            ["part", "block", "pairs", "trained"])
+
+
+def _ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's words with their places."""
+    for row in _rows(batches):
+        words = np.frombuffer(row["words"], np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), row["block"])), pa.array(np.arange(len(words), dtype=np.int32)), pa.array(words)], ["block", "place", "word"])
 
 
 def _count_pairs(asked: pa.Table) -> pa.Table:
@@ -236,39 +254,42 @@ def _count_pairs(asked: pa.Table) -> pa.Table:
                      "total": pa.array([_packed(total[e - len(k) : e]) for k, e in zip(keys, ends)], pa.binary())})
 
 
-def _seated(words: pa.Table, blocks: pa.Table, names: tuple[str, ...]):
-    """A block's row, the asked values of its words by place, its pairs, their counts over all blocks and their expected tables."""
-    place = words.column("place").to_numpy()
-    values = {}
-    for name in names:
-        values[name] = np.zeros(len(place))
-        values[name][place] = words.column(name).to_numpy()
-    row = blocks.drop_columns(["words"]).to_pylist()[0]
-    pairs = _pairs(row, _hashes(blocks.column("words")[0]))
-    total = np.concatenate([_unpacked(c["total"], c["size"]) for c in row["counts"]]).astype(np.float64)
-    tables = values["trained"] ** CONTEXT_DISCOUNT
-    mass = (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * tables[pairs[1]]) * 10 ** values["base"][pairs[2]]
-    return row, values, pairs, total, seat(None, total, mass, CONTEXT_DISCOUNT)
-
-
-def _open_tables(words: pa.Table, blocks: pa.Table) -> pa.Table:
-    """A block's share in the tables that serve each word, and in those of the restaurant after each word."""
-    _, _, (_, before, place, trained, _), total, tables = _seated(words, blocks, ("trained", "base"))
-    share = tables * trained / np.maximum(total, 1)
-    hashes = _hashes(blocks.column("words")[0])
-    return pa.table({"word": pa.array(hashes.view(np.int64)), "served": pa.array(np.bincount(place, share, len(hashes))),
-                     "opened": pa.array(np.bincount(before, share, len(hashes)))})
-
-
-def _score(words: pa.Table, blocks: pa.Table) -> pa.Table:
-    """Sum the words' log probabilities, each given the word before it, over each text of a block."""
-    row, values, (_, before, place, _, pair), total, tables = _seated(words, blocks, ("trained", "base", "known", "opened", "likely"))
-    new = (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * values["opened"][before]) * values["likely"][place]
-    score = np.log10((np.maximum(total - CONTEXT_DISCOUNT * tables, 0) + new) / (CONTEXT_STRENGTH + values["trained"][before]))
-    sizes = np.array(row["sizes"])
-    sums = np.add.reduceat(np.stack([values["known"][place], values["base"][place], score])[:, pair], np.cumsum(sizes) - sizes, axis=1)
-    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"]), "n_tokens": pa.array(sizes),
-                     "n_known": pa.array(sums[0].round().astype(np.int64)), "base_score": pa.array(sums[1]), "score": pa.array(sums[2])})
+def _open_tables(n: int):
+    """Arrow function: a block's share in the tables that serve each word, and in those of the restaurant after each word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            pairs = _Pairs(row)
+            pairs.seat(row["counts"], n)
+            share = pairs.tables * pairs.trained / np.maximum(pairs.total, 1)
+            served, opened = (np.bincount(at, share, len(pairs.words)) for at in (pairs.place, pairs.before))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pairs.words.view(np.int64)), pa.array(pairs.trained_words.astype(np.int64)), pa.array(np.frombuffer(row["spelled"])), pa.array(served), pa.array(opened)],
+                ["word", "trained", "spelled", "served", "opened"])
+
+    return run
+
+
+def _score(n: int, distinct: int):
+    """Arrow function: sums of the words' log probabilities, each given the word before it, over each text of a block."""
+
+    def run(words: pa.Table, blocks: pa.Table) -> pa.Table:
+        row = blocks.to_pylist()[0]
+        pairs = _Pairs(row)
+        pairs.seat(row["counts"], n)
+        opened, likely = np.zeros((2, len(pairs.words)))
+        place = words.column("place").to_numpy()
+        opened[place], likely[place] = words.column("opened").to_numpy(), words.column("likely").to_numpy()
+        new = (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * opened[pairs.before]) * likely[pairs.place]
+        old = np.maximum(pairs.total - CONTEXT_DISCOUNT * pairs.tables, 0)
+        score = np.log10((old + new) / (CONTEXT_STRENGTH + pairs.total_words[pairs.before]))
+        base = np.log10((pairs.total_words + 0.5) / (n + 0.5 * (distinct + 1)))
+        values = np.stack([(pairs.total_words > 0)[pairs.place], base[pairs.place], score])
+        sums = np.add.reduceat(values[:, pairs.pair], np.cumsum(pairs.sizes) - pairs.sizes, axis=1)
+        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"]), "n_tokens": pa.array(pairs.sizes),
+                         "n_known": pa.array(sums[0].round().astype(np.int64)), "base_score": pa.array(sums[1]), "score": pa.array(sums[2])})
+
+    return run
 
 
 def text_probabilities(docs: DataFrame) -> DataFrame:
@@ -296,30 +317,22 @@ def text_probabilities(docs: DataFrame) -> DataFrame:
     letters[97:123] = letters[[44, 46]] = 0
 
     blocks = map_texts(rows, _blocks(spelling.astype(np.float32), letters), BLOCK_SCHEMA).checkpoint()
-    asked = blocks.select("block", F.explode("words").alias("word")).select("block", "word.*")
-    vocabulary = asked.groupBy("word").agg(F.sum("trained").alias("trained"), F.max("spelled").alias("spelled")).checkpoint()
-    n, distinct = vocabulary.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count(F.when(F.col("trained") > 0, 1))).first()
-    base = F.log10((F.col("trained") + 0.5) / F.lit(n + 0.5 * (distinct + 1)))
+    sizes = blocks.select(F.explode(F.arrays_zip("sizes", "held_out")).alias("text"))
+    n = sizes.where("NOT text.held_out").agg(F.sum("text.sizes")).first()[0] or 0
     counts = (
         blocks.mapInArrow(_ask_pairs, "part int, block long, pairs binary, trained binary")
         .groupBy("part").applyInArrow(_count_pairs, "block long, part int, size int, total binary")
         .groupBy(F.col("block").alias("own")).agg(F.array_sort(F.collect_list(F.struct("part", "size", "total"))).alias("counts")).checkpoint()
     )
     texts = blocks.withColumnRenamed("block", "own").join(counts, "own")
-
-    def answered(values: DataFrame, function, schema: str) -> DataFrame:
-        """Apply a function to each block and the values of its words."""
-        answers = asked.select("block", "place", "word").join(values, "word").drop("word")
-        return answers.groupBy("block").cogroup(texts.groupBy("own")).applyInArrow(function, schema)
-
-    opened = (
-        answered(vocabulary.select("word", "trained", base.alias("base")), _open_tables, "word long, served double, opened double")
-        .groupBy("word").agg(F.sum("served").alias("served"), F.sum("opened").alias("opened"))
+    vocabulary = (
+        texts.select("sizes", "held_out", "tokens", "words", "spelled", "counts").mapInArrow(_open_tables(n), "word long, trained long, spelled double, served double, opened double")
+        .groupBy("word").agg(F.sum("trained").alias("trained"), F.max("spelled").alias("spelled"), F.sum("served").alias("served"), F.sum("opened").alias("opened"))
     )
     # The tables of the restaurants after each word are the customers of the restaurant without context.
     customers = F.when(F.col("trained") > 0, F.greatest(F.round("served"), F.lit(1.0))).otherwise(0.0)
-    vocabulary = vocabulary.join(opened, "word").withColumn("customers", customers).checkpoint()
-    seats = vocabulary.agg(F.sum("customers")).first()[0] or 0.0
+    vocabulary = vocabulary.select("word", "trained", "spelled", "opened", customers.alias("customers")).checkpoint()
+    seats, distinct = vocabulary.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.count(F.when(F.col("trained") > 0, 1))).first()
     tables = float(distinct)
     for _ in range(2):
         drawn = vocabulary.where("trained > 0").select(_tables(WORD_STRENGTH + WORD_DISCOUNT * tables)("customers", "spelled").alias("tables"))
@@ -329,11 +342,11 @@ def text_probabilities(docs: DataFrame) -> DataFrame:
     # What new tables hold for words outside the training texts, all of which are one event.
     spelled_known = vocabulary.where("trained > 0").agg(F.sum(F.pow(F.lit(10.0), "spelled"))).first()[0] or 0.0
     likely = F.when(F.col("trained") > 0, F.greatest(seated, F.lit(0.0)) + mass * F.pow(F.lit(10.0), "spelled")).otherwise(mass * max(1 - spelled_known, 1e-9))
-    scored = vocabulary.select(
-        "word", "trained", "opened", (F.col("trained") > 0).cast("double").alias("known"), base.alias("base"),
-        (likely / F.lit(WORD_STRENGTH + seats)).alias("likely"))
+    scored = vocabulary.select("word", "opened", (likely / F.lit(WORD_STRENGTH + seats)).alias("likely"))
+    answers = blocks.select("block", "words").mapInArrow(_ask_words, "block long, place int, word long").join(scored, "word").drop("word")
     return (
-        answered(scored, _score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+        answers.groupBy("block").cogroup(texts.drop("spelled").groupBy("own"))
+        .applyInArrow(_score(n, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
         .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(n)).cast("long").alias("train_tokens"), "base_score", "score")
     )
 
