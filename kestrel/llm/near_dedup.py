@@ -1,10 +1,10 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
 Each distinct set of word shingles gets a signature of 64 one-byte MinHash
-values.  Two sets of the wanted similarity differ in few positions, at most
-``MAX_DISTANCE`` but for a chance below one in 10,000 at the very threshold.  The positions
-are split into 12 chunks.  Of 23 differences at least one chunk has at most
-one, so every chunk is indexed once per position with that position left out:
+values.  Two sets of the wanted similarity differ in few positions: the distance
+is chosen so that a pair at the very threshold exceeds it with a chance below
+``MISSED``.  The positions are split into chunks, so many that of the differences within the distance
+at least one chunk has at most one (12 chunks for 23 differences).  So every chunk is indexed once per position with that position left out:
 any pair within the distance shares at least one of these 64 keys.
 
 Identical sets are folded into one node first.  Within a key, all nodes are
@@ -18,6 +18,7 @@ group of near copies never turns into all of its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,21 @@ from kestrel.llm.texts import map_texts, mix, slices, text_shingles
 from kestrel.sources.tables import read_table
 
 POSITIONS = 64
-CHUNKS = 12
-MAX_DISTANCE = 2 * CHUNKS - 1
+MISSED = 1 / 50_000
 BLOCK_ROWS = 1024
 SET_ROWS = 256
 
 
+def chunks_for(percent: int) -> int:
+    """The number of chunks that finds pairs of this similarity; the distance is twice as much, less one."""
+    differ = 1 - percent / 100
+
+    def missed(chunks: int) -> float:
+        return sum(comb(POSITIONS, k) * differ**k * (1 - differ) ** (POSITIONS - k) for k in range(2 * chunks, POSITIONS + 1))
+
+    return next((c for c in range(1, POSITIONS // 2) if missed(c) < MISSED), POSITIONS // 2)
+
+
 def _signatures(width: int):
     """Arrow function: (doc_id, text) to set size, 128-bit set fingerprint and signature."""
 
@@ -63,11 +73,11 @@ def _signatures(width: int):
     return run
 
 
-def _chunk_keys(signatures: np.ndarray) -> np.ndarray:
+def _chunk_keys(signatures: np.ndarray, chunks: int) -> np.ndarray:
     """The 64 keys of each signature: for each position, its chunk's other positions, hashed."""
-    chunk = np.arange(POSITIONS) * CHUNKS // POSITIONS
+    chunk = np.arange(POSITIONS) * chunks // POSITIONS
     terms = (signatures.astype(np.uint64) + np.uint64(1)) * mix(np.arange(POSITIONS, dtype=np.uint64), 3)
-    starts = np.searchsorted(chunk, np.arange(CHUNKS))
+    starts = np.searchsorted(chunk, np.arange(chunks))
     rest = np.add.reduceat(terms, starts, axis=1)[:, chunk] - terms
     return mix(rest + mix(np.arange(POSITIONS, dtype=np.uint64), 4))
 
@@ -76,20 +86,27 @@ def _as_matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, POSITIONS)
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            keys = _chunk_keys(_as_matrix(batch.column("signature")))
-            node = np.repeat(batch.column("node").to_numpy(), POSITIONS)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(node)], ["key", "node"])
+def _keys(chunks: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys = _chunk_keys(_as_matrix(batch.column("signature")), chunks)
+                node = np.repeat(batch.column("node").to_numpy(), POSITIONS)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(node)], ["key", "node"])
 
+    return run
 
-def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose signatures are within the distance."""
-    for batch in batches:
-        if batch.num_rows:
-            apart = (_as_matrix(batch.column("sig_a")) != _as_matrix(batch.column("sig_b"))).sum(axis=1)
-            yield batch.select(["a", "b"]).filter(pa.array(apart <= MAX_DISTANCE))
+
+def _near(distance: int):
+    """Arrow function: keep the pairs whose signatures are within the distance."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                apart = (_as_matrix(batch.column("sig_a")) != _as_matrix(batch.column("sig_b"))).sum(axis=1)
+                yield batch.select(["a", "b"]).filter(pa.array(apart <= distance))
+
+    return run
 
 
 CELL = ("key", "row", "col")
@@ -110,10 +127,10 @@ def _cells(members: DataFrame, sizes: DataFrame, rows: int) -> DataFrame:
     )
 
 
-def _links(percent: int | None):
+def _links(distance: int, percent: int | None = None):
     """Arrow function over cells: links that join the groups of a cell, as few as will do.
 
-    Two nodes are linked if their signatures are within the distance and, given `percent`, their full sets are similar enough.
+    Two nodes are linked if their signatures are within the distance or, given `percent`, if their full sets are similar enough.
     """
 
     def alike(one: pa.Scalar, two: pa.Scalar) -> bool:
@@ -131,7 +148,7 @@ def _links(percent: int | None):
         for i in np.flatnonzero(side != 1):
             other = right[group[right] != group[i]]
             apart = (signature[other] != signature[i]).sum(axis=1)
-            for j in other[np.argsort(apart, kind="stable")][: int((apart <= MAX_DISTANCE).sum())]:
+            for j in other[np.argsort(apart, kind="stable")][: int((apart <= distance).sum())]:
                 if group[j] != group[i] and (percent is None or alike(cell.column("members")[i], cell.column("members")[j])):
                     group[group == group[j]] = group[i]
                     found.append((node[i], node[j]))
@@ -178,6 +195,8 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     document.  Rows without a doc_id take no part: their component_id is null and they are kept.  Other
     columns of `docs` are not read.
     """
+    chunks = chunks_for(percent)
+    distance = 2 * chunks - 1
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = map_texts(
         rows, _signatures(width), "doc_id long, n_shingles long, print_a long, print_b long, signature binary"
@@ -188,7 +207,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
         .groupBy(*prints).agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
         .checkpoint()
     )
-    keys = nodes.select("node", "signature").mapInArrow(_keys, "key long, node long")
+    keys = nodes.select("node", "signature").mapInArrow(_keys(chunks), "key long, node long")
     shared = keys.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
     members = keys.join(shared, "key").checkpoint()
 
@@ -197,7 +216,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     to_leader = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     near = (
         to_leader.join(signatures.toDF("a", "sig_a"), "a").join(signatures.toDF("b", "sig_b"), "b")
-        .select("a", "b", "sig_a", "sig_b").mapInArrow(_near, "a long, b long").checkpoint()
+        .select("a", "b", "sig_a", "sig_b").mapInArrow(_near(distance), "a long, b long").checkpoint()
     )
     label = near.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("label"))
     above = label.toDF("label", "above")
@@ -205,7 +224,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     labelled = members.select("key", "node").join(label, "node", "left").withColumn("label", F.coalesce("label", "node"))
     split = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size")).where("low <> high")
     cells = _cells(labelled.join(signatures, "node"), split, BLOCK_ROWS)
-    groups = connected_components(near.unionByName(cells.mapInArrow(_links(None), "a long, b long"))).toDF("node", "key")
+    groups = connected_components(near.unionByName(cells.mapInArrow(_links(distance), "a long, b long"))).toDF("node", "key")
     groups = groups.unionByName(groups.select(F.col("key").alias("node"), "key").distinct()).checkpoint()
 
     # All links lie within these groups; confirm them there on the full sets.
@@ -215,7 +234,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     )
     full = groups.join(signatures, "node").join(sets, "node").withColumn("label", F.col("node"))
     cells = _cells(full, groups.groupBy("key").agg(F.count("*").alias("size")), SET_ROWS)
-    components = connected_components(cells.mapInArrow(_links(percent), "a long, b long"))
+    components = connected_components(cells.mapInArrow(_links(POSITIONS, percent), "a long, b long"))
 
     classes = (
         nodes.join(components, "node", "left")

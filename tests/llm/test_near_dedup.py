@@ -76,3 +76,13 @@ def test_long_chain_is_one_component(spark):
     edges = spark.range(1, 200).selectExpr("id AS a", "id - 1 AS b")
     assert {r.component for r in connected_components(edges).collect()} == {0}
     assert connected_components(edges.limit(0)).count() == 0
+
+
+def test_pairs_at_the_threshold_are_found(spark):
+    """Pairs of 50 words in all, 40 of them shared, are links at 80 percent, however much their signatures differ."""
+    rows = []
+    for pair in range(8000):
+        words = [f"p{pair}w{i}" for i in range(50)]
+        rows += [(2 * pair, " ".join(words[:45])), (2 * pair + 1, " ".join(words[:40] + words[45:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicate_components(docs, 1, 80).where("kept").count() == 8000
