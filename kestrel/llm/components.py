@@ -11,9 +11,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each step links all larger neighbours of a node to its smallest neighbour, then all
     smaller ones; the number of steps grows with the logarithm of the longest path.
-    Edge lists stay in reliable checkpoints; a hub's edges are never gathered in one row.
+    Edge lists stay in reliable checkpoints, the given one included: each step reads its list several times, and a list
+    that depends on the order of rows would hold other edges each time.  A hub's edges are never gathered in one row.
     """
-    edges = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high <> low").distinct()
+    edges = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high <> low").distinct().checkpoint()
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "next")

@@ -1,8 +1,11 @@
 """Near-duplicate groups against a brute-force comparison of all pairs.  All texts are made up for the tests."""
 
+import os
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from kestrel.llm.components import connected_components
 from kestrel.llm.near_dedup import drop_near_duplicates, near_duplicate_components
 
@@ -78,6 +81,18 @@ def test_long_chain_is_one_component(spark):
     assert connected_components(edges.limit(0)).count() == 0
 
 
+def test_groups_stay_whole_when_each_reading_gives_other_edges(spark):
+    """Each reading links the 12 members of a group by another random tree.  Without reuse of exchanges, each use is a reading."""
+    earlier = F.udf(lambda i: i - 1 - int.from_bytes(os.urandom(4), "big") % (i % 12), "long").asNondeterministic()
+    edges = spark.range(600).where("id % 12 > 0").repartition(4).select(F.col("id").alias("a"), earlier("id").alias("b"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r.node: r.component for r in connected_components(edges).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got == {i: i - i % 12 for i in range(600) if i % 12}
+
+
 def test_pairs_at_the_threshold_are_found(spark):
     """Pairs of 50 words in all, 40 of them shared, are links at 80 percent, however much their signatures differ."""
     rows = []
