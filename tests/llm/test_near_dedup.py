@@ -1,6 +1,5 @@
 """Near-duplicate groups against a brute-force comparison of all pairs.  All texts are made up for the tests."""
 
-import os
 import random
 import re
 
@@ -82,9 +81,13 @@ def test_long_chain_is_one_component(spark):
 
 
 def test_groups_stay_whole_when_each_reading_gives_other_edges(spark):
-    """Each reading links the 12 members of a group by another random tree.  Without reuse of exchanges, each use is a reading."""
-    earlier = F.udf(lambda i: i - 1 - int.from_bytes(os.urandom(4), "big") % (i % 12), "long").asNondeterministic()
-    edges = spark.range(600).where("id % 12 > 0").repartition(4).select(F.col("id").alias("a"), earlier("id").alias("b"))
+    """Each reading strings the 12 members of a group in another random order.  Without reuse of exchanges, each use is a reading."""
+    def chain(group):
+        order = random.SystemRandom().sample(range(12), 12)
+        return [(12 * group + i, 12 * group + j) for i, j in zip(order, order[1:])]
+
+    links = F.udf(chain, "array<struct<a: long, b: long>>").asNondeterministic()
+    edges = spark.range(50).repartition(4).select(F.explode(links("id")).alias("edge")).select("edge.*")
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
         got = {r.node: r.component for r in connected_components(edges).collect()}
