@@ -1,6 +1,6 @@
 """Whole Arrow text columns as NumPy arrays: words and word shingles as 64-bit hashes.
 
-Words are the runs of bytes outside ``\\x20\\x09-\\x0D``, with A-Z lower-cased.
+Words are the runs of bytes outside ``\\x20\\x09-\\x0D``, by default with A-Z lower-cased.
 Everything works on the column's own byte buffer, without a Python object per word.
 """
 
@@ -59,14 +59,24 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             at = to
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the index of its first word (n + 1 entries)."""
+def byte_table(*codes: int) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[[*codes]] = True
+    return table
+
+
+SPACES = byte_table(32, *range(9, 14))
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the index of its first word (n + 1 entries).
+
+    `gaps` tells for each of the 256 bytes whether it stands between words.
+    """
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    space = np.zeros(256, bool)
-    space[[32, *range(9, 14)]] = True
-    gap = space[data]
+    gap = gaps[data]
     edges = offsets[:-1][offsets[:-1] < offsets[1:]]
     before = np.empty(len(data), bool)
     before[0], before[1:] = True, gap[:-1]
@@ -78,10 +88,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return start, np.flatnonzero(after & ~gap) + 1, np.searchsorted(start, offsets)
 
 
-def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def cut_out(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The pieces data[start[i] : end[i]], which must be whole characters, as one column of texts."""
+    ends = np.concatenate(([0], np.cumsum(end - start)))
+    pieces = data[np.arange(ends[-1]) + np.repeat(start - ends[:-1], end - start)]
+    return pa.Array.from_buffers(pa.large_string(), len(start), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(pieces)])
+
+
+def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray, ignore_case: bool = True) -> np.ndarray:
     """A 64-bit hash of each word, from differences of a running polynomial sum over the bytes."""
     codes = mix(np.arange(256, dtype=np.uint64))
-    codes[65:91] = codes[97:123]
+    if ignore_case:
+        codes[65:91] = codes[97:123]
     out = np.empty(len(start), np.uint64)
     at = 0
     while at < len(start):
