@@ -191,11 +191,12 @@ def failures(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     tasks = int(session.conf.get("spark.sql.shuffle.partitions"))
     text = F.col("text").cast("binary")
+    count = rows.count()
     sample = (
-        rows.select("doc_id", F.substring(text, 1, PREFIX_BYTES).alias("start"), F.crc32(text).alias("checksum"), F.length(text).alias("size"))
-        .orderBy(F.xxhash64("doc_id", "checksum")).limit(SAMPLE_PER_TASK * tasks).collect()
+        rows.sample(min(1.0, SAMPLE_PER_TASK * tasks / max(1, count)), seed=0)
+        .select(F.substring(text, 1, PREFIX_BYTES).alias("start"), F.crc32(text).alias("checksum"), F.length(text).alias("size")).collect()
     )
-    size = sum(r["size"] for r in sample) / max(1, len(sample)) * rows.count()
+    size = sum(r["size"] for r in sample) / max(1, len(sample)) * count
     tasks = max(tasks, int(size / TRIE_BYTES) + 1)
     bounds = range_bounds(np.unique(_sort_keys([bytes(r["start"]) for r in sample], [r["checksum"] for r in sample])), tasks)
     dealt = map_texts(rows, _fail_and_deal(limits, bounds, tasks), f"{ROW_SCHEMA}, text binary, task int").repartitionById(tasks, "task")
