@@ -58,11 +58,10 @@ def consensus_polarity(text: str | Column, lexicon: dict[str, float] | None = No
     t = F.col(text) if isinstance(text, str) else text
     table = F.create_map(*[x for k, v in lex.items() for x in (F.lit(k), F.lit(float(v)))])
     tokens = F.coalesce(F.regexp_extract_all(F.lower(t), F.lit(r"\p{L}+"), 0), F.array().cast("array<string>"))
-    scores = F.transform(
-        tokens,
-        lambda tok, i: F.when(
-            (i > 0) & (F.try_element_at(tokens, i) == F.lit(NEGATOR)), F.lit(-0.5) * F.try_element_at(table, tok)
-        ).otherwise(F.try_element_at(table, tok)),
+    # Each token meets the one before it; the last "before" has no token and scores nothing.
+    scores = F.zip_with(
+        tokens, F.concat(F.array(F.lit("")), tokens),
+        lambda tok, before: F.try_element_at(table, tok) * F.when(before == NEGATOR, -0.5).otherwise(1.0),
     )
     found = F.filter(scores, lambda s: s.isNotNull())
     total = F.aggregate(found, F.lit(0.0), lambda acc, s: acc + s)

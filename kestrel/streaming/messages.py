@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kestrel.plans import chat
 from kestrel.session import output_path
 from kestrel.sources.tables import read_table
-from kestrel.streaming.runner import read_batches, run_batches, stream_table, write_batch
+from kestrel.streaming.runner import on_days, read_batches, run_batches, stream_table, write_batch
 
 MESSAGE_COLUMNS = [
     "message_id", "channel_id", "user_id", "text", "parent_id", "mentioned_users", "attachment_urls", "created_at",
@@ -100,7 +100,7 @@ def ingest_messages(spark: SparkSession, root: str, max_files_per_trigger: int |
         held = read_batches(spark, table, MESSAGE_SCHEMA)
         if held is not None:
             days = [row[0] for row in new.select("received_on").distinct().collect()]
-            earlier = held.where((F.col("batch") < batch_id) & F.col("received_on").isin(days)).select("message_id")
+            earlier = held.where((F.col("batch") < batch_id) & on_days("received_on", days)).select("message_id")
             new = new.join(earlier, "message_id", "left_anti")
         write_batch(new, table, batch_id, ["received_on"], "message_id")
 

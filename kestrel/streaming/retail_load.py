@@ -20,7 +20,7 @@ from kestrel.functions import parse_day_month_year_or_iso
 from kestrel.plans.retail import PAYMENT_METHODS
 from kestrel.session import output_path
 from kestrel.sources.tables import read_table
-from kestrel.streaming.runner import read_batches, run_batches, stream_table, write_batch
+from kestrel.streaming.runner import on_days, read_batches, run_batches, stream_table, write_batch
 
 # Part of every checkpoint and table path: bump it when a stateful plan changes
 # shape, so a new plan never resumes from an incompatible checkpoint.
@@ -89,12 +89,12 @@ def load_transactions(
         good = rows.where(F.col("reason").isNull())
         bad = rows.where(F.col("reason").isNotNull())
         if seen is not None and dates:
-            earlier = seen.where(F.col("load_date").isin(dates) & (F.col("batch") < batch_id)).select("transaction_id")
+            earlier = seen.where(on_days("load_date", dates) & (F.col("batch") < batch_id)).select("transaction_id")
             good = good.join(earlier, "transaction_id", "left_anti")
             earlier_bad = read_batches(spark, quarantine_dir, QUARANTINE_SCHEMA)
             if earlier_bad is not None:
                 bad = bad.join(
-                    earlier_bad.where(F.col("load_date").isin(dates) & (F.col("batch") < batch_id))
+                    earlier_bad.where(on_days("load_date", dates) & (F.col("batch") < batch_id))
                     .select("transaction_id"),
                     "transaction_id", "left_anti",
                 )

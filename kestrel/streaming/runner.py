@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.sources.tables import table_path, table_schema
@@ -61,6 +61,12 @@ def run_batches(
     return q.lastProgress
 
 
+def on_days(column: str, days: list) -> Column:
+    """Whether a partition column holds one of ``days``, where None stands for rows without a day."""
+    known = F.col(column).isin([d for d in days if d is not None])
+    return known | F.col(column).isNull() if None in days else known
+
+
 def write_batch(
     df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None, spread_col: str | None = None,
     spread: int = 4,

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -42,6 +43,14 @@ def test_message_files_in_any_order(spark, odd_dir, fresh_root):
     assert_same(messages.channel_hourly_activity(spark, fresh_root), con, HOURLY_SQL)
 
 
+def test_redelivered_messages_without_an_arrival_time(spark, small_dir, fresh_root):
+    rows = pq.read_table(os.path.join(small_dir, "chat_messages.parquet")).slice(0, 5)
+    rows = rows.set_column(rows.column_names.index("received_at"), "received_at", pa.nulls(5, pa.timestamp("us")))
+    for name in ("a", "b"):
+        put(fresh_root, "chat_messages", f"{name}.parquet", rows)
+        assert messages.ingest_messages(spark, fresh_root).count() == len(set(rows.column("message_id").to_pylist()))
+
+
 def test_feed_follows_changed_channels(spark, small_dir, fresh_root):
     channels = pq.read_table(os.path.join(small_dir, "chat_channels.parquet"))
     put(fresh_root, "chat_messages", "a.parquet", pq.read_table(os.path.join(small_dir, "chat_messages.parquet")))
