@@ -4,13 +4,11 @@ holding a column's values in one aggregation buffer.
 Spark's exact ``percentile`` keeps a value-to-count map per group, which grows
 with the number of distinct values.  Here:
 
-1. a fixed-size approximate sketch per group cuts the value range into about
-   ``buckets`` ranges (only the sketch's split points meet the rows);
-2. row counts per (group, bucket) give every bucket's rank offset;
-3. the order statistics needed for the requested probabilities fall in a few
-   buckets, and only those are examined, folded first to (value, count) pairs,
-   so a heavily repeated value cannot make a hot task and a bucket of distinct
-   values is small by construction.
+1. a fixed-size sketch per group gives, a little below and above each wanted
+   quantile, two values that surely have it between them;
+2. one aggregate counts the rows of each value between these, and all rows in
+   each gap between them as one, so next to nothing of a group is left;
+3. running counts over what is left tell which values have the wanted ranks.
 
 The result equals pandas/numpy "linear" quantiles at position p x (n - 1).
 """
@@ -35,64 +33,38 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str
 
 
 def exact_quantiles(
-    df: DataFrame,
-    value_col: str,
-    group_cols: list[str],
-    probs: list[float],
-    out_col: str = "quantiles",
-    buckets: int = 256,
+    df: DataFrame, value_col: str, group_cols: list[str], probs: list[float], out_col: str = "quantiles", accuracy: int = 10_000,
+    few_groups: bool = False,
 ) -> DataFrame:
     """One row per group: ``n`` and an array of the requested quantiles (NULL
-    values ignored; groups without values are absent)."""
+    values ignored; groups without values are absent).
+
+    ``accuracy`` is that of the sketch; about 20 / ``accuracy`` of a group's rows are looked at for each quantile.
+    With ``few_groups``, for a number of groups with a fixed bound, the sketches are sent to all tasks."""
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    grid = [i / buckets for i in range(1, buckets)]
-    # Split points per group: a bounded summary (buckets - 1 numbers per group).
-    splits = vals.groupBy(*group_cols).agg(
-        F.array_sort(F.array_distinct(F.percentile_approx("_v", grid, 10000))).alias("_splits")
-    )
-    bucketed = join_null_safe(vals, splits, group_cols)
-    bucketed = bucketed.select(*group_cols, "_v", F.size(F.filter("_splits", lambda s: s <= F.col("_v"))).alias("_b"))
-    per_bucket = bucketed.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    w_before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("_off", F.coalesce(F.sum("_c").over(w_before), F.lit(0))).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(*group_cols))
-    )
-    # Wanted 1-based ranks: floor and ceil of p x (n - 1), plus one.
-    wanted = offsets.select(
-        *group_cols, "_b", "_off", "_c", "_n",
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("i"), F.lit(p).alias("p"),
-                     (F.floor(F.lit(p) * (F.col("_n") - 1)) + 1).cast("long").alias("lo"),
-                     (F.ceil(F.lit(p) * (F.col("_n") - 1)) + 1).cast("long").alias("hi"))
-            for i, p in enumerate(probs)
-        ])).alias("q"),
-    )
-    hits = wanted.select(*group_cols, "_b", "_off", "q.i", "q.p", "_n", F.explode(F.array(
-        F.struct(F.lit("lo").alias("side"), F.col("q.lo").alias("rank")),
-        F.struct(F.lit("hi").alias("side"), F.col("q.hi").alias("rank")),
-    )).alias("t"), "_c").where(
-        (F.col("t.rank") > F.col("_off")) & (F.col("t.rank") <= F.col("_off") + F.col("_c"))
-    ).select(*group_cols, "_b", "_off", "i", "p", "_n", F.col("t.side").alias("side"),
-             (F.col("t.rank") - F.col("_off")).alias("local_rank"))
-    needed = hits.select(*group_cols, "_b").distinct()
-    # Only the needed buckets are read again, as (value, count) pairs.
-    folded = join_null_safe(bucketed, needed, [*group_cols, "_b"], "left_semi").groupBy(*group_cols, "_b", "_v").agg(
-        F.count(F.lit(1)).alias("_k")
-    )
-    w_cum = Window.partitionBy(*group_cols, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranges = folded.withColumn("_end", F.sum("_k").over(w_cum)).withColumn("_start", F.col("_end") - F.col("_k") + 1)
-    picked = join_null_safe(hits, ranges, [*group_cols, "_b"]).where(
-        (F.col("local_rank") >= F.col("_start")) & (F.col("local_rank") <= F.col("_end"))
-    ).select(*group_cols, "i", "p", "_n", "side", "_v")
-    pairs = picked.groupBy(*group_cols, "i", "p", "_n").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("_hi"),
-    )
-    frac = F.col("p") * (F.col("_n") - 1) - F.floor(F.col("p") * (F.col("_n") - 1))
-    value = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac
-    return pairs.groupBy(*group_cols).agg(
-        F.first("_n").alias("n"),
-        F.transform(F.array_sort(F.collect_list(F.struct("i", value.alias("v")))), lambda s: s["v"]).alias(out_col),
+    # The sketch may be one rank in `accuracy` off; ten leave room for its merging.  In small groups, rounding can leave a
+    # wanted rank just outside: then it is the first or last one of a gap.
+    around = [min(max(p + side * 10 / accuracy, 0.0), 1.0) for side in (-1, 1) for p in probs]
+    bounds = vals.groupBy(*group_cols).agg(F.count("*").alias("_n"), F.percentile_approx("_v", around, accuracy).alias("_bounds"))
+    v, low, high = F.col("_v"), F.slice("_bounds", 1, len(probs)), F.slice("_bounds", len(probs) + 1, len(probs))
+    near = F.exists(F.arrays_zip(low.alias("low"), high.alias("high")), lambda b: v.between(b["low"], b["high"]))
+    gap = F.size(F.filter(high, lambda h: h < v))
+    left = (
+        join_null_safe(vals, F.broadcast(bounds) if few_groups else bounds, group_cols)
+        .groupBy(*group_cols, "_n", F.when(near, v).alias("_value"), F.when(~near, gap).alias("_gap"))
+        .agg(F.count("*").alias("_rows"), F.min("_v").alias("_first"), F.max("_v").alias("_last"))
+        .withColumn("_end", F.sum("_rows").over(Window.partitionBy(*group_cols).orderBy("_first")))
     )
+
+    def at_rank(rank):
+        here = (rank <= F.col("_end")) & (rank > F.col("_end") - F.col("_rows"))
+        return F.max(F.when(here, F.when(rank == F.col("_end"), F.col("_last")).otherwise(F.col("_first"))))
+
+    places = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    found = left.groupBy(*group_cols, "_n").agg(
+        *[at_rank(F.floor(p) + 1).alias(f"_low{i}") for i, p in enumerate(places)],
+        *[at_rank(F.ceil(p) + 1).alias(f"_high{i}") for i, p in enumerate(places)])
+    values = [F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * (p - F.floor(p)) for i, p in enumerate(places)]
+    return found.select(*group_cols, F.col("_n").alias("n"), F.array(*values).alias(out_col))
