@@ -127,6 +127,23 @@ def _cells(members: DataFrame, sizes: DataFrame, rows: int) -> DataFrame:
     )
 
 
+def _cells_for_rest(members: DataFrame, sizes: DataFrame, rows: int) -> DataFrame:
+    """Cells in which each key's members outside its largest group meet all of its members, in blocks of about `rows`.
+
+    `sizes` has key, size, main (the label of the largest group) and rest (the number of members outside it).  Members of the
+    largest group are connected already and never meet each other, so a key with few others is hardly copied, however large it is.
+    """
+    place = "struct({} AS row, {} AS col, {} AS side)".format
+    return (
+        members.join(sizes.select("key", "main", F.ceil(F.col("size") / rows).alias("rows"), F.ceil(F.col("rest") / rows).alias("cols")), "key")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("rows"))).withColumn("rest_block", F.pmod(F.xxhash64("node"), F.col("cols")))
+        .withColumn("place", F.expr(f"""explode(concat(
+            transform(sequence(0, cols - 1), c -> {place("block", "c", 1)}),
+            if(label <> main, transform(sequence(0, rows - 1), r -> {place("r", "rest_block", 0)}), array())))"""))
+        .select("key", "node", "label", "signature", "place.*").repartition(*CELL).sortWithinPartitions(*CELL)
+    )
+
+
 def _links(distance: int, percent: int | None = None):
     """Arrow function over cells: links that join the groups of a cell, as few as will do.
 
@@ -222,8 +239,12 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     above = label.toDF("label", "above")
     label = label.join(above, "label", "left").select("node", F.coalesce("above", "label").alias("label")).checkpoint()
     labelled = members.select("key", "node").join(label, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    split = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size")).where("low <> high")
-    cells = _cells(labelled.join(signatures, "node"), split, BLOCK_ROWS)
+    split = (
+        labelled.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key")
+        .agg(F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("top")).where("size > top.n")
+        .select("key", "size", F.col("top.label").alias("main"), (F.col("size") - F.col("top.n")).alias("rest"))
+    )
+    cells = _cells_for_rest(labelled.join(signatures, "node"), split, BLOCK_ROWS)
     groups = connected_components(near.unionByName(cells.mapInArrow(_links(distance), "a long, b long"))).toDF("node", "key")
     groups = groups.unionByName(groups.select(F.col("key").alias("node"), "key").distinct()).checkpoint()
 
