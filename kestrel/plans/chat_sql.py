@@ -81,3 +81,12 @@ SELECT m.message_id AS thread_id, m.channel_id, m.created_at AS root_at, r.first
        (epoch_us(r.first_reply_at) - epoch_us(m.created_at)) / 1e6 AS latency_seconds
 FROM d m JOIN r ON r.parent_id = m.message_id WHERE m.parent_id IS NULL
 """
+
+CHANNEL_CONVERSATIONS_SQL = """
+WITH m AS (SELECT DISTINCT message_id, channel_id, user_id, created_at FROM chat_messages),
+s AS (SELECT *, coalesce(created_at - lag(created_at) OVER w >= INTERVAL 30 MINUTES, true) AS opens
+      FROM m WINDOW w AS (PARTITION BY channel_id ORDER BY created_at, message_id)),
+c AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY channel_id ORDER BY created_at, message_id) AS number FROM s)
+SELECT channel_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS messages, count(DISTINCT user_id) AS authors
+FROM c GROUP BY channel_id, number
+"""

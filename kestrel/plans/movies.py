@@ -9,7 +9,7 @@ from the size-checked exact quantile operator.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import parse_iso_date
@@ -22,6 +22,7 @@ NUMERIC = ["runtime_in_minutes", "tomatometer_rating", "tomatometer_count", "aud
 TEXT_MODE_COLUMNS = [
     "movie_title", "genre", "directors", "writers", "cast", "studio_name", "rating", "tomatometer_status",
 ]
+PEOPLE_ROLES = ["directors", "writers", "cast"]
 FILL_MODE_COLUMNS = ["movie_title", "genre", "directors", "writers", "cast", "studio_name"]
 ENTITY_KEYS = [
     "movie_title", "movie_info", "critics_consensus", "rating", "directors", "writers", "cast", "studio_name",
@@ -104,6 +105,25 @@ def genre_target_encoding(movies: DataFrame) -> DataFrame:
     )
 
 
+def people_history(movies: DataFrame) -> DataFrame:
+    """Per film and role (directors, writers, cast): how many credits its people had in the same role in films released
+    before it, and the mean audience rating over those credits (null without any).
+
+    Each person's rated credits are first summed per day, so the running sums of a person with very many films stay short.
+    """
+    released = F.when(F.col("in_theaters_date") == F.trim("in_theaters_date"), parse_iso_date("in_theaters_date"))
+    names = [F.struct(F.lit(role).alias("role"), F.array_distinct(F.filter(F.split(F.col(role), ", "), lambda n: n != "")).alias("names")) for role in PEOPLE_ROLES]
+    roles = movies.select("movie_id", "audience_rating", released.alias("released"), F.inline(F.array(*names)))
+    credits = roles.where("released IS NOT NULL").select("movie_id", "role", "audience_rating", "released", F.explode("names").alias("name"))
+    days = credits.groupBy("role", "name", "released").agg(F.count("audience_rating").alias("rated"), F.sum("audience_rating").alias("ratings"))
+    earlier = Window.partitionBy("role", "name").orderBy("released").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.select("role", "name", "released", F.sum("rated").over(earlier).alias("rated"), F.sum("ratings").over(earlier).alias("ratings")).where("rated > 0")
+    sums = credits.select("movie_id", "role", "name", "released").join(known, ["role", "name", "released"]).groupBy("movie_id", "role").agg(
+        F.sum("rated").alias("rated"), F.sum("ratings").alias("ratings"))
+    return roles.select("movie_id", "role").join(sums, ["movie_id", "role"], "left").select(
+        "movie_id", "role", F.coalesce("rated", F.lit(0)).alias("earlier_credits"), (F.col("ratings") / F.col("rated")).alias("earlier_rating"))
+
+
 def modes_row(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row holding each column's mode, under the column's own name."""
     m = profile.column_modes(df, cols)
@@ -333,3 +353,7 @@ def run_rating_by_release_year(spark: SparkSession, root: str) -> DataFrame:
 
 def run_studio_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return studio_scorecard(_movies(spark, root))
+
+
+def run_movie_people_history(spark: SparkSession, root: str) -> DataFrame:
+    return people_history(read_table(spark, root, "movies"))

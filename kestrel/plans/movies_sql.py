@@ -208,3 +208,15 @@ SELECT studio_name, count(*) AS movies, avg(tomatometer_rating) AS mean_critic_r
        avg(CASE WHEN tomatometer_status IN ('Fresh', 'Certified Fresh') THEN 1.0 ELSE 0.0 END) AS fresh_share
 FROM movies WHERE studio_name IS NOT NULL GROUP BY studio_name
 """
+
+MOVIE_PEOPLE_HISTORY_SQL = """
+WITH m AS (SELECT *, CASE WHEN regexp_full_match(in_theaters_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                          THEN CAST(try_strptime(in_theaters_date, '%Y-%m-%d') AS DATE) END AS released FROM movies),
+r AS (SELECT movie_id, 'directors' AS role, directors AS names, released, audience_rating FROM m
+      UNION ALL SELECT movie_id, 'writers', writers, released, audience_rating FROM m
+      UNION ALL SELECT movie_id, 'cast', "cast", released, audience_rating FROM m),
+c AS (SELECT DISTINCT * FROM (SELECT movie_id, role, released, audience_rating, unnest(string_split(names, ', ')) AS name FROM r) WHERE name <> ''),
+p AS (SELECT a.movie_id, role, count(*) AS earlier_credits, avg(b.audience_rating) AS earlier_rating
+      FROM c a JOIN c b USING (role, name) WHERE b.released < a.released AND b.audience_rating IS NOT NULL GROUP BY ALL)
+SELECT movie_id, role, coalesce(earlier_credits, 0) AS earlier_credits, earlier_rating FROM r LEFT JOIN p USING (movie_id, role)
+"""

@@ -112,3 +112,16 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
         ):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
+
+
+def reduce_batches(
+    spark: SparkSession, source: str, source_schema: str, target: str, schema: str, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Reduce each batch of `source` that `target` doesn't hold yet, store the result under the batch's own number, and return all.
+
+    Batches that were reduced before are not read again, and one that was stopped half-way is written anew.
+    """
+    for batch_id in sorted(set(batch_ids(spark, source)) - set(batch_ids(spark, target))):
+        write_batch(reduce(read_batches(spark, source, source_schema).where(F.col("batch") == batch_id).drop("batch")), target, batch_id)
+    reduced = read_batches(spark, target, schema)
+    return spark.createDataFrame([], schema) if reduced is None else reduced.drop("batch")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.session import output_path
 from kestrel.sources.tables import read_table
 from kestrel.streaming import retail_load
-from kestrel.streaming.runner import batch_ids, read_batches, write_batch
+from kestrel.streaming.runner import reduce_batches
 
 KEY = ["order_date", "store_id", "product_id"]
 DAILY_SCHEMA = "order_date date, store_id long, product_id long, lines long, units long, last_loaded_at timestamp"
@@ -41,12 +41,7 @@ def update_daily_sales(spark: SparkSession, root: str, max_files_per_trigger: in
     base = output_path(spark, root, "retail_load", retail_load.STATE_VERSION)
     clean_dir, daily_dir = f"{base}/clean", f"{base}/daily"
     retail_load.load_transactions(spark, root, max_files_per_trigger=max_files_per_trigger)
-    for batch_id in sorted(set(batch_ids(spark, clean_dir)) - set(batch_ids(spark, daily_dir))):
-        clean = read_batches(spark, clean_dir, retail_load.CLEAN_SCHEMA).where(F.col("batch") == batch_id)
-        write_batch(reduce_lines(clean), daily_dir, batch_id)
-    days = read_batches(spark, daily_dir, DAILY_SCHEMA)
-    if days is None:
-        days = spark.createDataFrame([], DAILY_SCHEMA)
+    days = reduce_batches(spark, clean_dir, retail_load.CLEAN_SCHEMA, daily_dir, DAILY_SCHEMA, reduce_lines)
     return daily_sales(days, read_table(spark, root, "products"))
 
 
