@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.texts import hash_words, map_texts, mix, slices, text_buffer, word_spans
+from kestrel.llm.token_files import new_folder
 from kestrel.sources.tables import read_table
 
 #: Character classes: end of text, end of word, a-z, full stop, comma, other ASCII, other bytes.
@@ -162,7 +163,7 @@ def _blocks(spelling: np.ndarray, letters: np.ndarray):
                 [pa.array([part + number]), *[pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c)
                                               for c in (batch.column("doc_id"), batch.column("held_out"), pa.array(sizes))],
                  pa.array([pa.compress(tokens.tobytes(), "zstd", asbytes=True)]),
-                 pa.array([np.append(words, np.uint64(END_TOKEN)).tobytes()]), pa.array([np.append(spelled[at], table[TEXT_START]).tobytes()])],
+                 pa.array([_packed_keys(np.append(words, np.uint64(END_TOKEN)))]), pa.array([np.append(spelled[at], table[TEXT_START]).astype(np.float32).tobytes()])],
                 ["block", "doc_ids", "held_out", "sizes", "tokens", "words", "spelled"])
 
     return run
@@ -188,7 +189,7 @@ class _Pairs:
     """
 
     def __init__(self, row: dict):
-        self.words = np.frombuffer(row["words"], np.uint64)
+        self.words = _unpacked_keys(row["words"])
         self.sizes = np.array(row["sizes"], np.int64)
         tokens = np.frombuffer(pa.decompress(row["tokens"], 4 * int(self.sizes.sum()), "zstd", asbytes=True), np.int32)
         before = np.concatenate((tokens[-1:], tokens[:-1]))
@@ -217,6 +218,18 @@ def _unpacked(data: bytes, size: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.int64)
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Mostly ascending hashes as differences, whose high bytes are alike and lie together."""
+    steps = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
+    return np.int64(len(keys)).tobytes() + pa.compress(steps.T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    size = int(np.frombuffer(data[:8], np.int64)[0])
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd", asbytes=True), np.uint8).reshape(8, size)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
@@ -232,20 +245,20 @@ def _ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = [(n, a, b) for n, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(keys)])) if b > a]
         yield pa.RecordBatch.from_arrays(
             [pa.array([n for n, _, _ in spans], pa.int32()), pa.array([row["block"]] * len(spans), pa.int64()),
-             pa.array([keys[a:b].tobytes() for _, a, b in spans], pa.binary()), pa.array([_packed(trained[a:b]) for _, a, b in spans], pa.binary())],
+             pa.array([_packed_keys(keys[a:b]) for _, a, b in spans], pa.binary()), pa.array([_packed(trained[a:b]) for _, a, b in spans], pa.binary())],
             ["part", "block", "pairs", "trained"])
 
 
 def _ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's words with their places."""
     for row in _rows(batches):
-        words = np.frombuffer(row["words"], np.int64)
+        words = _unpacked_keys(row["words"]).view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), row["block"])), pa.array(np.arange(len(words), dtype=np.int32)), pa.array(words)], ["block", "place", "word"])
 
 
 def _count_pairs(asked: pa.Table) -> pa.Table:
     """The counts of one part's pairs over all blocks, for each block in the order in which it asked."""
-    keys = [np.frombuffer(k, np.uint64) for k in asked.column("pairs").to_pylist()]
+    keys = [_unpacked_keys(k) for k in asked.column("pairs").to_pylist()]
     trained = np.concatenate([_unpacked(c, len(k)) for c, k in zip(asked.column("trained").to_pylist(), keys)])
     _, pair = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(pair, trained)[pair]
@@ -255,29 +268,31 @@ def _count_pairs(asked: pa.Table) -> pa.Table:
 
 
 def _open_tables(n: int):
-    """Arrow function: a block's share in the tables that serve each word, and in those of the restaurant after each word."""
+    """Arrow function: a block's share in the tables that serve each word of its training texts, and in those of the restaurant after each word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             pairs = _Pairs(row)
             pairs.seat(row["counts"], n)
             share = pairs.tables * pairs.trained / np.maximum(pairs.total, 1)
-            served, opened = (np.bincount(at, share, len(pairs.words)) for at in (pairs.place, pairs.before))
+            served, opened = (np.bincount(at, share, len(pairs.words)).astype(np.float32) for at in (pairs.place, pairs.before))
+            columns = pairs.words.view(np.int64), pairs.trained_words.astype(np.int64), np.frombuffer(row["spelled"], np.float32), served, opened
+            held = pairs.trained_words > 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs.words.view(np.int64)), pa.array(pairs.trained_words.astype(np.int64)), pa.array(np.frombuffer(row["spelled"])), pa.array(served), pa.array(opened)],
+                [pa.array(c[held]) for c in columns],
                 ["word", "trained", "spelled", "served", "opened"])
 
     return run
 
 
-def _score(n: int, distinct: int):
+def _score(n: int, distinct: int, unknown: float):
     """Arrow function: sums of the words' log probabilities, each given the word before it, over each text of a block."""
 
     def run(words: pa.Table, blocks: pa.Table) -> pa.Table:
         row = blocks.to_pylist()[0]
         pairs = _Pairs(row)
         pairs.seat(row["counts"], n)
-        opened, likely = np.zeros((2, len(pairs.words)))
+        opened, likely = np.zeros(len(pairs.words)), np.full(len(pairs.words), unknown)
         place = words.column("place").to_numpy()
         opened[place], likely[place] = words.column("opened").to_numpy(), words.column("likely").to_numpy()
         new = (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * opened[pairs.before]) * likely[pairs.place]
@@ -326,27 +341,29 @@ def text_probabilities(docs: DataFrame) -> DataFrame:
     )
     texts = blocks.withColumnRenamed("block", "own").join(counts, "own")
     vocabulary = (
-        texts.select("sizes", "held_out", "tokens", "words", "spelled", "counts").mapInArrow(_open_tables(n), "word long, trained long, spelled double, served double, opened double")
-        .groupBy("word").agg(F.sum("trained").alias("trained"), F.max("spelled").alias("spelled"), F.sum("served").alias("served"), F.sum("opened").alias("opened"))
+        texts.select("sizes", "held_out", "tokens", "words", "spelled", "counts").mapInArrow(_open_tables(n), "word long, trained long, spelled float, served float, opened float")
+        .groupBy("word").agg(F.max("spelled").alias("spelled"), F.sum("served").alias("served"), F.sum("opened").cast("float").alias("opened"))
     )
     # The tables of the restaurants after each word are the customers of the restaurant without context.
-    customers = F.when(F.col("trained") > 0, F.greatest(F.round("served"), F.lit(1.0))).otherwise(0.0)
-    vocabulary = vocabulary.select("word", "trained", "spelled", "opened", customers.alias("customers")).checkpoint()
-    seats, distinct = vocabulary.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.count(F.when(F.col("trained") > 0, 1))).first()
+    # As Parquet files the words of the training texts take a third of the space of a checkpoint.
+    path = new_folder(docs.sparkSession, "words")
+    vocabulary.select("word", "spelled", "opened", F.greatest(F.round("served"), F.lit(1.0)).alias("customers")).write.parquet(path)
+    vocabulary = docs.sparkSession.read.parquet(path).withColumn("spelled", F.col("spelled").cast("double"))
+    # What new tables hold for words outside the training texts, all of which are one event.
+    seats, distinct, spelled_known = vocabulary.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.count("*"), F.coalesce(F.sum(F.pow(F.lit(10.0), "spelled")), F.lit(0.0))).first()
     tables = float(distinct)
     for _ in range(2):
-        drawn = vocabulary.where("trained > 0").select(_tables(WORD_STRENGTH + WORD_DISCOUNT * tables)("customers", "spelled").alias("tables"))
+        drawn = vocabulary.select(_tables(WORD_STRENGTH + WORD_DISCOUNT * tables)("customers", "spelled").alias("tables"))
         tables = drawn.agg(F.sum("tables")).first()[0] or 0.0
     mass = WORD_STRENGTH + WORD_DISCOUNT * tables
     seated = F.col("customers") - WORD_DISCOUNT * _tables(mass)("customers", "spelled")
-    # What new tables hold for words outside the training texts, all of which are one event.
-    spelled_known = vocabulary.where("trained > 0").agg(F.sum(F.pow(F.lit(10.0), "spelled"))).first()[0] or 0.0
-    likely = F.when(F.col("trained") > 0, F.greatest(seated, F.lit(0.0)) + mass * F.pow(F.lit(10.0), "spelled")).otherwise(mass * max(1 - spelled_known, 1e-9))
-    scored = vocabulary.select("word", "opened", (likely / F.lit(WORD_STRENGTH + seats)).alias("likely"))
+    likely = (F.greatest(seated, F.lit(0.0)) + mass * F.pow(F.lit(10.0), "spelled")) / F.lit(WORD_STRENGTH + seats)
+    unknown = mass * max(1 - spelled_known, 1e-9) / (WORD_STRENGTH + seats)
+    scored = vocabulary.select("word", "opened", likely.cast("float").alias("likely"))
     answers = blocks.select("block", "words").mapInArrow(_ask_words, "block long, place int, word long").join(scored, "word").drop("word")
     return (
         answers.groupBy("block").cogroup(texts.drop("spelled").groupBy("own"))
-        .applyInArrow(_score(n, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+        .applyInArrow(_score(n, distinct, unknown), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
         .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(n)).cast("long").alias("train_tokens"), "base_score", "score")
     )
 
