@@ -3,7 +3,7 @@ import tempfile
 
 
 from kestrel.plans import assistant, assistant_sql, retail
-from kestrel.sources.files import list_files, read_csv_report
+from kestrel.sources.files import list_files, read_csv_report, write_csv_report
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -32,12 +32,19 @@ def test_report_export_round_trip(spark, sf_dir):
     assert got["top_sales"] == 15 and got["top_profit"] == 15 and 0 <= got["top_common"] <= 15
     want = retail.run_top_products_by_sales(spark, sf_dir)
     back = read_csv_report(spark, os.path.join(folder, "top_sales"), want.schema)
-
-    def norm(rows):
-        # The text 'null' and a missing value are written alike.
-        return sorted(tuple(None if v == "null" else v for v in r) for r in rows)
-
-    assert norm(back.collect()) == norm(want.collect())
+    assert back.collect() == want.collect()
+
+
+def test_reports_tell_stored_text_from_missing_values(spark):
+    # Made-up values that need care in a CSV file.
+    values = [("null", 1), (None, None), ("", 2), ('a "b", c', 3), ("two\nlines,", -4), (" padded ", 5), ('"', 6), ("x" * 100_000 + ",", 7)]
+    rows = spark.createDataFrame(values, "text string, `n.o` long").coalesce(1)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "report")
+    write_csv_report(rows, path)
+    assert spark.read.text(path).head(3)[1:] == [('"null",1',), ("null,null",)]
+    assert [tuple(r) for r in read_csv_report(spark, path, rows.schema).collect()] == values
+    write_csv_report(rows.limit(0), path)
+    assert read_csv_report(spark, path, rows.schema).count() == 0
 
 
 def test_manifest_lists_every_file(spark, small_dir):
