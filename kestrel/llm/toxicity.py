@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.quality import training_rows
 from kestrel.llm.texts import map_texts, slices
 from kestrel.sources.tables import read_table
 
-#: Labelled documents per class that the words and the character model are learned from.
-SAMPLE_PER_CLASS = 1000
-#: A word must mark at least so many toxic sample texts, and so large a share of all that hold it.
+#: A task counts so many different words before it hands its counts on.
+WORDS_AT_ONCE = 200_000
+#: A word must mark at least so many toxic texts, and so large a share of all that hold it.
 MIN_TEXTS, MIN_SHARE = 3, 0.9
 #: A clean text that a rule would mark counts against so many toxic ones that it explains.
 WRONG_COST = 3
@@ -53,13 +52,19 @@ REPEATED = re.compile(r"(.)\1{3,}", re.I | re.S)
 DISGUISED_WORD = re.compile(rf"(?<!\S)[\"'(]?(?=\S*[A-Za-z])(?=\S*(?:[{SIGNS}]|([A-Za-z])\1\1))([A-Za-z{SIGNS}*._-]{{3,}})", re.I)
 
 
-def character_model(words: Counter) -> np.ndarray:
-    """Log probabilities of a letter after two others, from word counts; 26 stands for a word's edge."""
-    counts = np.full((27, 27, 27), 0.01)
-    for word, n in words.items():
+def letter_counts(words: Iterable[tuple[str, int]]) -> np.ndarray:
+    """How often a letter comes after two others in words with their counts; 26 stands for a word's edge."""
+    counts = np.zeros((27, 27, 27))
+    for word, n in words:
         codes = [MARK, MARK, *(ord(c) - 97 for c in word if "a" <= c <= "z"), MARK]
         for a, b, c in zip(codes, codes[1:], codes[2:]):
             counts[a, b, c] += n
+    return counts
+
+
+def character_model(words: Counter, more: np.ndarray | float = 0.0) -> np.ndarray:
+    """Log probabilities of a letter after two others, from word counts and `more` letter counts."""
+    counts = 0.01 + letter_counts(words.items()) + more
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
@@ -109,43 +114,108 @@ def forms(word: str) -> list[str]:
     return [word + " ", *(word[:n] for n in range(4, min(len(word), 12)))]
 
 
-def toxic_forms(texts: list[set[str]], labels: list[int]) -> dict[str, float]:
-    """Words and word beginnings that mark toxic texts, each with the chance that a text with it is toxic."""
-    texts = [{f for w in words for f in forms(w)} for words in texts]
-    every = Counter(f for found in texts for f in found)
-    left = [found for found, label in zip(texts, labels) if label]
-    toxic = Counter(f for found in left for f in found)
-    share = {f: (n + 1) / (every[f] + 1.5) for f, n in toxic.items() if n >= MIN_TEXTS and n >= MIN_SHARE * every[f]}
-    rules = {}
-    while counts := Counter(f for found in left for f in found if f in share):
-        best = max(counts, key=lambda f: (counts[f] - WRONG_COST * (every[f] - toxic[f]), toxic[f], share[f], f[-1] == " ", len(f), f))
-        if counts[best] < 2:
+def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Forms with the number of toxic and of clean texts that hold them and, for whole words, how often they are used."""
+
+    def counted(held: tuple[Counter, Counter], used: Counter) -> pa.RecordBatch:
+        found = list(held[0].keys() | held[1].keys())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.string()), *[pa.array([c[f] for f in found], pa.int64()) for c in (held[1], held[0], used)]], ["form", "toxic", "clean", "used"])
+
+    held, used = (Counter(), Counter()), Counter()
+    for batch in slices(batches):
+        for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
+            words = Counter(LETTERS.findall((text or "").lower()))
+            for word, times in words.items():
+                used[word + " "] += times
+            held[label].update({f for w in words for f in forms(w)})
+        if len(used) > WORDS_AT_ONCE:
+            yield counted(held, used)
+            held, used = (Counter(), Counter()), Counter()
+    yield counted(held, used)
+
+
+def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of three letters in a row over a partition of words, by their place in the character model."""
+    total = np.zeros(27**3)
+    for batch in batches:
+        total += letter_counts(zip(batch.column("form").to_pylist(), batch.column("used").to_pylist())).ravel()
+    at = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["place", "used"])
+
+
+def _held_forms(wanted: set[str]):
+    """Arrow function: which of the wanted forms the texts hold together, and how many texts hold just these."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
+        for batch in slices(batches):
+            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
+                words = set(LETTERS.findall((text or "").lower()))
+                found[label, tuple(sorted({f for w in words for f in forms(w)} & wanted))] += 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([label for label, _ in found], pa.int32()), pa.array([held for _, held in found], pa.list_(pa.string())), pa.array(found.values(), pa.int64())],
+            ["label", "forms", "texts"])
+
+    return run
+
+
+def telling_forms(vocabulary: DataFrame, toxic: int, clean: int) -> dict[str, tuple[int, int, float]]:
+    """Forms that hardly any clean text holds: in how many toxic texts they are, in how many clean ones, and the chance that a text with one is toxic.
+
+    `toxic` and `clean` are the numbers of texts.  Both labels weigh the same, however rare one is.  So many forms are looked at that some
+    stand in toxic texts only by chance; those that are no rarer than one in all forms are left out.
+    """
+    t, c, every = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
+    surprise = t * F.log(t * (toxic + clean) / (every * toxic)) + F.when(c > 0, c * F.log(c * (toxic + clean) / (every * max(clean, 1)))).otherwise(0)
+    weighed = c * (toxic / max(clean, 1))
+    found = vocabulary.where((t >= MIN_TEXTS) & (t >= MIN_SHARE * (t + weighed)) & (surprise > float(np.log(max(vocabulary.count(), 1)))))
+    return {r.form: (r.toxic, r.clean, (r.toxic + 1) / (r.toxic + r.weighed + 1.5)) for r in found.select("form", "toxic", "clean", weighed.alias("weighed")).collect()}
+
+
+def toxic_forms(held: DataFrame, telling: dict[str, tuple[int, int, float]]) -> dict[str, float]:
+    """The list of rules: words and word beginnings, each with the chance that a text with it is toxic.
+
+    `held` has label, forms and texts, the number of texts that hold these telling forms and no others.
+    """
+    rules: dict[str, float] = {}
+    while len(rules) < len(telling):
+        left = without(held, rules).where("label = 1").select(F.explode("forms").alias("form"), "texts").groupBy("form").agg(F.sum("texts").alias("texts"))
+        counts = {r.form: r.texts for r in left.collect()}
+        if not counts:
+            break
+        gain = {f: n - WRONG_COST * telling[f][1] for f, n in counts.items()}
+        best = max(gain, key=lambda f: (gain[f], telling[f][0], telling[f][2], f[-1] == " ", len(f), f))
+        if gain[best] < 2:
             break
-        rules[best] = share[best]
-        left = [found for found in left if best not in found]
+        rules[best] = telling[best][2]
     return rules
 
 
-def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> tuple[dict[str, float], np.ndarray, float]:
-    """Toxic forms, character model and the chance of toxicity without any of the words, from a bounded sample.
+def without(held: DataFrame, rules: dict[str, float]) -> DataFrame:
+    """The rows of `held` that no rule marks."""
+    return held.where(~F.arrays_overlap("forms", F.array(*map(F.lit, rules)).cast("array<string>")))
 
-    `labelled` has doc_id, text and label; the sample takes the `per_class` texts of each label with the smallest hashes.
-    """
-    order = F.xxhash64("doc_id", "text")
-    classes = [labelled.where(F.col("label") == label).orderBy(order).limit(per_class) for label in (0, 1)]
-    rows = classes[0].unionByName(classes[1]).select("text", "label").collect()
-    counts: Counter = Counter()
-    texts = []
-    for row in rows:
-        words = LETTERS.findall((row.text or "").lower())
-        counts.update(words)
-        texts.append(set(words))
-    labels = [row.label for row in rows]
-    rules = toxic_forms(texts, labels)
+
+def fit(labelled: DataFrame) -> tuple[dict[str, float], np.ndarray, float]:
+    """Toxic forms, character model and the chance of toxicity without any of the words, from all rows of `labelled` (text, label 0 or 1)."""
+    rows = labelled.where("label IN (0, 1)").select(F.col("text").cast("string").alias("text"), F.col("label").cast("int").alias("label")).checkpoint()
+    texts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    toxic, clean = texts.get(1, 0), texts.get(0, 0)
+    vocabulary = map_texts(rows, _count_forms, "form string, toxic long, clean long, used long").groupBy("form").agg(
+        *[F.sum(c).alias(c) for c in ("toxic", "clean", "used")]).checkpoint()
+    telling = telling_forms(vocabulary, toxic, clean) if toxic else {}
+    held = map_texts(rows, _held_forms(set(telling)), "label int, forms array<string>, texts long").groupBy("label", "forms").agg(F.sum("texts").alias("texts")).checkpoint()
+    rules = toxic_forms(held, telling)
+    unmarked = {r.label: r.texts for r in without(held, rules).groupBy("label").agg(F.sum("texts").alias("texts")).collect()}
+    missed, passed = unmarked.get(1, 0), unmarked.get(0, 0) * max(toxic, 1) / max(clean, 1)
+
+    letters = np.zeros(27**3)
+    for place, used in vocabulary.where("used > 0").mapInArrow(_count_letters, "place long, used double").groupBy("place").agg(F.sum("used")).collect():
+        letters[place] = used
     # The model must know the words that it is to restore as well as common ones.
-    common = max(counts.values(), default=1)
-    unmarked = [label for text, label in zip(texts, labels) if not any(f in rules for w in text for f in forms(w))]
-    return rules, character_model(counts + Counter({f.strip(): common for f in rules})), (sum(unmarked) + 0.1) / (len(unmarked) + 1)
+    common = vocabulary.agg(F.max("used")).first()[0] or 1
+    return rules, character_model(Counter({f.strip(): common for f in rules}), letters.reshape(27, 27, 27)), (missed + 0.1) / (missed + passed + 1)
 
 
 def _score(rules: dict[str, float], model: np.ndarray, otherwise: float):
@@ -190,7 +260,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """One row per row of `docs`: doc_id, score from 0 to 1 (higher: toxic is likelier) and toxic_words, the restored words found.
 
     `labelled` has doc_id, text and label (1: toxic).  Null and blank texts, and texts without a toxic word, get the
-    chance that such a text is toxic in the sample; without labelled rows that is 0.1.  Other columns are not read.
+    chance that such a text is toxic if both labels are as frequent; without labelled rows that is 0.1.  Other columns are not read.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return map_texts(rows, _score(*fit(labelled)), "doc_id long, score double, toxic_words array<string>")
@@ -199,7 +269,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all documents, with a third of them held out from learning."""
     documents = read_table(spark, root, "documents")
-    labelled = training_rows(documents, read_table(spark, root, "labels"), "toxic", 3, 1, SAMPLE_PER_CLASS)
-    return toxicity_scores(documents, labelled).select(
-        "doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1).alias("held_out"),
-        "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic_words")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    marked = read_table(spark, root, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label")).distinct()
+    return toxicity_scores(documents, documents.select("doc_id", "text").join(marked, "doc_id")).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic_words")

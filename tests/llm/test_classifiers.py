@@ -77,3 +77,11 @@ def test_look_alikes_at_the_edge_of_a_word(spark):
 
 def test_long_repetitions(spark):
     assert found(spark, [f"aw{'f' * 60}ul", f"a{'W' * 5000}ful"]) == [["awful"]] * 2
+
+
+def test_rare_toxic_word_among_many_labelled_texts(spark):
+    """Five texts of eighteen thousand hold the word; the model learns from each of them."""
+    rows = [(i, "a dear person" if i % 3 else "an awful person", int(i % 3 == 0)) for i in range(18000)] + [(18000 + i, "a dreadful person", 1) for i in range(5)]
+    docs = spark.createDataFrame([(1, "how dreadful"), (2, "how awful"), (3, "how dear")], "doc_id long, text string")
+    got = toxicity_scores(docs, spark.createDataFrame(rows, "doc_id long, text string, label int")).orderBy("doc_id").collect()
+    assert [r.toxic_words for r in got] == [["dreadful"], ["awful"], []]
