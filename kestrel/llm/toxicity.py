@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from kestrel.llm.texts import map_texts, slices
 from kestrel.sources.tables import read_table
 
-#: A task counts so many different words before it hands its counts on.
-WORDS_AT_ONCE = 200_000
 #: A word must mark at least so many toxic texts, and so large a share of all that hold it.
 MIN_TEXTS, MIN_SHARE = 3, 0.9
 #: A clean text that a rule would mark counts against so many toxic ones that it explains.
@@ -39,6 +37,8 @@ LOOKALIKES = {
 }
 CHANGE_COST, MARK = 1.0, 26
 LETTERS = re.compile(r"[^\W\d_]+")
+#: What stands between such words, for whole columns.
+GAPS = r"[^\pL\p{Nl}\p{No}]+"
 #: Signs and digits that may stand for letters.
 SIGNS = "0-9@$!|+("
 #: Candidates: letters mixed with look-alikes, single letters with one separator between them, letters three times in a row.
@@ -114,25 +114,39 @@ def forms(word: str) -> list[str]:
     return [word + " ", *(word[:n] for n in range(4, min(len(word), 12)))]
 
 
-def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Forms with the number of toxic and of clean texts that hold them and, for whole words, how often they are used."""
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) > 0]
+
+
+def _text_forms(column: pa.Array, wanted: set[str] | None = None) -> tuple[dict[str, int], np.ndarray, np.ndarray, dict[str, int]]:
+    """The forms in a column of texts with their numbers, text and form number of each pair of them, and how often each word is used.
+
+    With `wanted` other forms are left out.
+    """
+    parts = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(column, "")), GAPS)
+    coded = parts.flatten().dictionary_encode()
+    words, word = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+    text = np.repeat(np.arange(len(column)), pc.list_value_length(parts).to_numpy())
+    text, own = np.divmod(_distinct(text * max(len(words), 1) + word), max(len(words), 1))
+    # Each word's forms are found once and then given to all texts that hold the word.
+    places: dict[str, int] = {}
+    found = [[places.setdefault(f, len(places)) for f in forms(w) if wanted is None or f in wanted] if w else [] for w in words]
+    size = np.array([len(f) for f in found], np.int64)
+    flat, first, times = np.array([i for f in found for i in f], np.int64), np.cumsum(size) - size, size[own]
+    at = np.repeat(first[own] - (np.cumsum(times) - times), times) + np.arange(times.sum())
+    text, form = np.divmod(_distinct(np.repeat(text, times) * max(len(places), 1) + flat[at]), max(len(places), 1))
+    return places, text, form, dict(zip(words, np.bincount(word, minlength=len(words)).tolist()))
 
-    def counted(held: tuple[Counter, Counter], used: Counter) -> pa.RecordBatch:
-        found = list(held[0].keys() | held[1].keys())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(found, pa.string()), *[pa.array([c[f] for f in found], pa.int64()) for c in (held[1], held[0], used)]], ["form", "toxic", "clean", "used"])
 
-    held, used = (Counter(), Counter()), Counter()
+def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Forms with the number of toxic and of clean texts that hold them and, for whole words, how often they are used."""
     for batch in slices(batches):
-        for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-            words = Counter(LETTERS.findall((text or "").lower()))
-            for word, times in words.items():
-                used[word + " "] += times
-            held[label].update({f for w in words for f in forms(w)})
-        if len(used) > WORDS_AT_ONCE:
-            yield counted(held, used)
-            held, used = (Counter(), Counter()), Counter()
-    yield counted(held, used)
+        places, text, form, used = _text_forms(batch.column("text"))
+        toxic = batch.column("label").to_numpy()[text] == 1
+        held = [pa.array(np.bincount(form[rows], minlength=len(places))) for rows in (toxic, ~toxic)]
+        times = [used[f[:-1]] if f[-1] == " " else 0 for f in places]
+        yield pa.RecordBatch.from_arrays([pa.array(places, pa.string()), *held, pa.array(times, pa.int64())], ["form", "toxic", "clean", "used"])
 
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,9 +164,11 @@ def _held_forms(wanted: set[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         for batch in slices(batches):
-            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                words = set(LETTERS.findall((text or "").lower()))
-                found[label, tuple(sorted({f for w in words for f in forms(w)} & wanted))] += 1
+            places, text, form, _ = _text_forms(batch.column("text"), wanted)
+            names, held = list(places), [[] for _ in range(batch.num_rows)]
+            for i, f in zip(text.tolist(), form.tolist()):
+                held[i].append(names[f])
+            found.update((label, tuple(sorted(own))) for label, own in zip(batch.column("label").to_pylist(), held))
         yield pa.RecordBatch.from_arrays(
             [pa.array([label for label, _ in found], pa.int32()), pa.array([held for _, held in found], pa.list_(pa.string())), pa.array(found.values(), pa.int64())],
             ["label", "forms", "texts"])
@@ -169,7 +185,7 @@ def telling_forms(vocabulary: DataFrame, toxic: int, clean: int) -> dict[str, tu
     t, c, every = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
     surprise = t * F.log(t * (toxic + clean) / (every * toxic)) + F.when(c > 0, c * F.log(c * (toxic + clean) / (every * max(clean, 1)))).otherwise(0)
     weighed = c * (toxic / max(clean, 1))
-    found = vocabulary.where((t >= MIN_TEXTS) & (t >= MIN_SHARE * (t + weighed)) & (surprise > float(np.log(max(vocabulary.count(), 1)))))
+    found = vocabulary.where((t >= MIN_TEXTS) & (t >= MIN_SHARE * (t + weighed)) & (surprise > float(np.log(max(vocabulary.where(every >= MIN_TEXTS).count(), 1)))))
     return {r.form: (r.toxic, r.clean, (r.toxic + 1) / (r.toxic + r.weighed + 1.5)) for r in found.select("form", "toxic", "clean", weighed.alias("weighed")).collect()}
 
 
