@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.texts import map_texts, slices
+from kestrel.operators.relational import likely_matches
 from kestrel.sources.tables import read_table
 
 #: A word must mark at least so many toxic texts, and so large a share of all that hold it.
@@ -287,5 +288,7 @@ def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     marked = read_table(spark, root, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label")).distinct()
-    return toxicity_scores(documents, documents.select("doc_id", "text").join(marked, "doc_id")).select(
+    # Only texts that have a label are shuffled.  Labels grow with the texts, so the join doesn't rely on broadcasting them.
+    labelled = likely_matches(documents.select("doc_id", "text"), marked, "doc_id").join(marked.hint("merge"), "doc_id")
+    return toxicity_scores(documents, labelled).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic_words")

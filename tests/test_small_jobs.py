@@ -2,6 +2,7 @@ import os
 import tempfile
 
 
+from kestrel.operators.relational import likely_matches
 from kestrel.plans import assistant, assistant_sql, retail
 from kestrel.sources.files import list_files, read_csv_report, write_csv_report
 from tests.compare import assert_same
@@ -51,3 +52,15 @@ def test_manifest_lists_every_file(spark, small_dir):
     got = {r.name: r.size_bytes for r in list_files(spark, small_dir).collect()}
     want = {f: os.path.getsize(os.path.join(small_dir, f)) for f in os.listdir(small_dir)}
     assert got == want
+
+
+def test_likely_matches_lose_no_row(spark):
+    rows = spark.range(-5000, 5000).selectExpr("id AS key", "id * 2 AS value").union(spark.sql("SELECT CAST(NULL AS long), 1L"))
+    keys = spark.range(-7000, 7000, 7).selectExpr("id AS key").union(spark.sql("SELECT CAST(NULL AS long)"))
+    want = rows.join(keys, "key").count()
+    got = likely_matches(rows, keys, "key")
+    assert got.columns == rows.columns and got.join(keys, "key").count() == want
+    assert want <= got.count() <= want + 10
+    # A full bitmap lets all keys through.
+    assert likely_matches(rows, keys, "key", bits=4).count() == 10_000
+    assert likely_matches(rows, keys.limit(0), "key").count() == 0
