@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.ranking import HASH_BITS, hash_rank
 from kestrel.sources.tables import read_table
 
 #: Weights at the start and the end of training for the first, second and third source, then again from the first.
@@ -100,10 +101,30 @@ def curriculum(
     return placed.select(*[c for c in docs.columns if c not in added], *[v.alias(n) for n, v in added.items()])
 
 
+def training_places(placed: DataFrame) -> DataFrame:
+    """The rows of `curriculum` with places: where each reading of the document stands in the training order of all sources, from 1.
+
+    Readings that are due at the same time follow each other by doc_id.  Documents that the mix leaves out have no places.
+    """
+    readings = (
+        placed.select(F.struct(*placed.columns).alias("whole"), F.monotonically_increasing_id().alias("row"))
+        .select("row", "whole", F.explode_outer("whole.positions").alias("position"))
+        .withColumn("read", F.col("position").isNotNull())
+        # Documents that are left out are spread, so that no task gets them all.
+        .withColumn("due", F.least(F.floor(F.col("position") * F.lit(float(1 << HASH_BITS))), F.lit((1 << HASH_BITS) - 1)))
+        .withColumn("due", F.when(F.col("read"), F.col("due")).otherwise(F.pmod(F.xxhash64("row"), F.lit(1 << HASH_BITS))))
+        .withColumn("tie", F.col("whole.doc_id"))
+    )
+    ranked = hash_rank(readings.drop("position"), "due", "tie", ["read"], "place")
+    together = ranked.groupBy("row").agg(F.first("whole").alias("whole"), F.array_sort(F.collect_list(F.when(F.col("read"), F.col("place")))).alias("places"))
+    return together.select("whole.*", "places")
+
+
 def run_curriculum(spark: SparkSession, root: str) -> DataFrame:
-    """How many words the mix takes from each document of the corpus, repeats counted."""
+    """How many words the mix takes from each document of the corpus, repeats counted, and where in the training order it reads them."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
-    return curriculum(docs).select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"))
+    mix = training_places(curriculum(docs).drop("source", "text"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"), "places")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from kestrel.llm.mixing import curriculum, mixed_documents
+from kestrel.llm.mixing import curriculum, mixed_documents, training_places
 
 
 def targets(sizes, passes=1.5, limit=2, weights=(5, 2, 1)):
@@ -62,3 +62,13 @@ def test_empty_table_and_blank_source(spark):
     docs = spark.createDataFrame([(1, "", "a"), (2, None, "b")], "doc_id long, text string, source string")
     assert [(r.size, r.target) for r in curriculum(docs).collect()] == [(0, 0.0)] * 2
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_places_are_the_training_order(spark):
+    docs = spark.createDataFrame(made_up_documents(), "doc_id long, text string, source string, mix_key int")
+    got = training_places(curriculum(docs)).collect()
+    assert len(got) == docs.count() and all(len(r.places) == len(r.positions) for r in got)
+    readings = sorted((place, position) for r in got for place, position in zip(r.places, r.positions))
+    assert [place for place, _ in readings] == list(range(1, len(readings) + 1))
+    assert [position for _, position in readings] == sorted(position for _, position in readings)
+    assert training_places(curriculum(docs.limit(0))).count() == 0
